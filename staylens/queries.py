@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import cleaning as C
+from staylens.plans import investment as I
 from staylens.plans import market as M
 from staylens.sources import tables as T
 
@@ -29,7 +30,9 @@ def occupancy(spark: SparkSession, root: str) -> DataFrame:
     return C.occupancy_rollup(calendar_clean(spark, root), T.raw_listings(spark, root))
 
 
-def master(spark: SparkSession, root: str, check_unique: bool = True) -> DataFrame:
+def master(spark: SparkSession, root: str, check_unique: bool = False) -> DataFrame:
+    """Master table for analyses. The key check is the cleaning job's duty;
+    analyses skip it so they do not roll up the calendar twice."""
     return C.build_master(listings_clean(spark, root), occupancy(spark, root), check_unique=check_unique)
 
 
@@ -62,11 +65,11 @@ def occupancy_rollup(spark, root):
 
 
 def build_master(spark, root):
-    return master(spark, root)
+    return master(spark, root, check_unique=True)
 
 
 def validate_master(spark, root):
-    return C.validate_master(master(spark, root, check_unique=False))
+    return C.validate_master(master(spark, root))
 
 
 def clean_reviews(spark, root):
@@ -142,3 +145,90 @@ def review_month_mix(spark, root):
 
 def review_yearly_index(spark, root):
     return M.review_yearly_index(reviews_clean(spark, root))
+
+
+# --------------------------------------------------------------------------- investment decision
+
+def _economics(spark, root):
+    return I.listing_economics(master(spark, root))
+
+
+def _feasible(spark, root):
+    return I.feasible_listings(_economics(spark, root))
+
+
+def _segments(spark, root):
+    return I.candidate_segments(_feasible(spark, root))
+
+
+def _shortlist(spark, root):
+    return I.segment_shortlist(_segments(spark, root))
+
+
+def listing_economics(spark, root):
+    return _economics(spark, root).select(*I.ECONOMICS_COLUMNS)
+
+
+def feasibility_screen(spark, root):
+    return _feasible(spark, root).select(*I.FEASIBLE_COLUMNS)
+
+
+def candidate_segments(spark, root):
+    return _segments(spark, root)
+
+
+def segment_shortlist(spark, root):
+    return _shortlist(spark, root).select(*I.SHORTLIST_COLUMNS)
+
+
+def knn_comparables(spark, root):
+    return I.knn_comparables(_feasible(spark, root), _shortlist(spark, root)).select(*I.KNN_COLUMNS)
+
+
+def comparable_validation(spark, root):
+    knn = I.knn_comparables(_feasible(spark, root), _shortlist(spark, root))
+    return I.comparable_validation(knn, _shortlist(spark, root))
+
+
+def revenue_scenarios(spark, root):
+    return I.revenue_scenarios(_feasible(spark, root), _shortlist(spark, root))
+
+
+def bootstrap_median_revenue(spark, root):
+    return I.bootstrap_median(_feasible(spark, root), _shortlist(spark, root))
+
+
+def stress_cases(spark, root):
+    return I.stress_cases(_shortlist(spark, root))
+
+
+def neighborhood_risk(spark, root):
+    return I.neighborhood_risk(_feasible(spark, root))
+
+
+def market_risk(spark, root):
+    return I.market_risk(_feasible(spark, root), monthly_occupancy(spark, root),
+                         snapshot_freshness(spark, root), T.market_facts(spark, root))
+
+
+def candidate_risk(spark, root):
+    feas = _feasible(spark, root)
+    short = _shortlist(spark, root)
+    return I.candidate_risk(short, I.bootstrap_median(feas, short), monthly_occupancy(spark, root),
+                            I.neighborhood_risk(feas), snapshot_freshness(spark, root), T.market_facts(spark, root))
+
+
+def portfolio_scores(spark, root):
+    feas = _feasible(spark, root)
+    risk = I.market_risk(feas, monthly_occupancy(spark, root), snapshot_freshness(spark, root),
+                         T.market_facts(spark, root))
+    return I.portfolio_scores(I.portfolio_pool(I.candidate_segments(feas)), market_correlation(spark, root),
+                              risk, T.market_facts(spark, root))
+
+
+def portfolio_picks(spark, root):
+    return I.portfolio_picks(portfolio_scores(spark, root))
+
+
+def portfolio_frontier(spark, root):
+    return I.pareto_frontier(portfolio_scores(spark, root))
