@@ -7,18 +7,31 @@ from conftest import data_dir
 from frames import assert_same_rows
 from staylens import oracle
 from staylens import queries as Q
+from staylens.plans.cleaning import DuplicateKeyError
 
 NAMES = sorted(oracle.oracle_queries())
 
+# Occupancy keys repeated across markets make the one-to-one master join fail.
+DUPLICATE_OCCUPANCY_SQL = """
+SELECT count(*) FROM (
+  SELECT listing_id FROM (SELECT DISTINCT listing_id, city FROM listing_calendar
+                          WHERE listing_id IS NOT NULL)
+  GROUP BY listing_id HAVING count(*) > 1)
+"""
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
-    df = getattr(Q, name)(spark, root)
-    got = [r.asDict() for r in df.collect()]
     con = duckdb.connect()
     oracle.register_views(con, root)
+    if name == "build_master" and con.sql(DUPLICATE_OCCUPANCY_SQL).fetchall()[0][0] > 0:
+        with pytest.raises(DuplicateKeyError):
+            getattr(Q, name)(spark, root)
+        return
+    df = getattr(Q, name)(spark, root)
+    got = [r.asDict() for r in df.collect()]
     rel = con.sql(oracle.oracle_queries()[name])
     cols = df.columns
     assert set(cols) <= set(rel.columns), set(cols) - set(rel.columns)
