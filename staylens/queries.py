@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.plans import cleaning as C
 from staylens.plans import investment as I
 from staylens.plans import market as M
+from staylens.plans import text as X
 from staylens.sources import tables as T
 
 
@@ -232,3 +233,95 @@ def portfolio_picks(spark, root):
 
 def portfolio_frontier(spark, root):
     return I.pareto_frontier(portfolio_scores(spark, root))
+
+
+# --------------------------------------------------------------------------- review text
+
+def _documents(spark, root):
+    return X.listing_review_documents(reviews_clean(spark, root), listings_clean(spark, root))
+
+
+def _listing_counts(spark, root):
+    return X.listing_term_counts(X.review_term_counts(reviews_clean(spark, root)), _documents(spark, root))
+
+
+def _listing_tfidf(spark, root):
+    return X.listing_tfidf(_listing_counts(spark, root), _documents(spark, root))
+
+
+def _deviation(spark, root):
+    return X.peer_deviation_terms(_listing_tfidf(spark, root), _documents(spark, root))
+
+
+def review_term_counts(spark, root):
+    return X.review_term_counts(reviews_clean(spark, root))
+
+
+def listing_review_documents(spark, root):
+    return _documents(spark, root)
+
+
+def listing_tfidf(spark, root):
+    return _listing_tfidf(spark, root)
+
+
+def peer_deviation_terms(spark, root):
+    return _deviation(spark, root)
+
+
+def market_top_terms(spark, root):
+    return X.market_top_terms(_listing_counts(spark, root))
+
+
+def top_tier_term_lift(spark, root):
+    return X.top_tier_term_lift(_deviation(spark, root), listings_clean(spark, root))
+
+
+def review_bag_of_words(spark, root):
+    return X.review_bag_of_words(reviews_clean(spark, root))
+
+
+def review_tfidf(spark, root):
+    numbered = X.numbered_reviews(reviews_clean(spark, root))
+    return X.review_tfidf(numbered)
+
+
+def review_tfidf_top_terms(spark, root):
+    numbered = X.numbered_reviews(reviews_clean(spark, root))
+    return X.review_tfidf_top_terms(X.review_tfidf(numbered), numbered)
+
+
+def review_term_conflation(spark, root):
+    return X.review_term_conflation(X.review_term_counts(reviews_clean(spark, root)))
+
+
+def review_sentiment(spark, root):
+    return X.review_sentiment(reviews_clean(spark, root), T.polarity_words(spark, root))
+
+
+def market_sentiment_summary(spark, root):
+    return X.market_sentiment_summary(review_sentiment(spark, root), listings_clean(spark, root))
+
+
+def complaint_cue_rate(spark, root):
+    return X.complaint_cue_rate(reviews_clean(spark, root), listings_clean(spark, root))
+
+
+def review_language_share(spark, root):
+    return X.review_language_share(T.raw_reviews(spark, root))
+
+
+def review_sample_per_market(spark, root):
+    return X.review_sample_per_market(reviews_clean(spark, root))
+
+
+def reconcile_review_keys(spark, root):
+    return X.reconcile_review_keys(T.raw_reviews(spark, root), reviews_clean(spark, root))
+
+
+def raw_review_inventory(spark, root):
+    return X.raw_review_inventory(T.raw_reviews(spark, root))
+
+
+def clean_review_inventory(spark, root):
+    return X.clean_review_inventory(reviews_clean(spark, root))
