@@ -14,6 +14,7 @@ from staylens.plans import cleaning as C
 from staylens.plans import investment as I
 from staylens.plans import market as M
 from staylens.plans import text as X
+from staylens.plans import profiling as R
 from staylens.sources import tables as T
 
 
@@ -325,3 +326,60 @@ def raw_review_inventory(spark, root):
 
 def clean_review_inventory(spark, root):
     return X.clean_review_inventory(reviews_clean(spark, root))
+
+
+# --------------------------------------------------------------------------- profiling and quality
+
+def listing_column_profile(spark, root):
+    return R.listing_column_profile(T.raw_listings(spark, root))
+
+
+def listing_null_profile(spark, root):
+    return R.listing_null_profile(T.raw_listings(spark, root))
+
+
+def listing_typed_profile(spark, root):
+    return R.listing_typed_profile(T.raw_listings(spark, root))
+
+
+def listing_outlier_rates(spark, root):
+    return R.listing_outlier_rates(T.raw_listings(spark, root))
+
+
+def calendar_rule_violations(spark, root):
+    return R.calendar_rule_violations(calendar_clean(spark, root))
+
+
+def amenities_json_quality(spark, root):
+    return R.amenities_json_quality(T.raw_listings(spark, root))
+
+
+def occupancy_proxy_mismatch(spark, root):
+    return R.occupancy_proxy_mismatch(master(spark, root))
+
+
+def listing_summary_statistics(spark, root):
+    return R.listing_summary_statistics(listings_clean(spark, root))
+
+
+def price_distribution_shape(spark, root):
+    return R.price_distribution_shape(listings_clean(spark, root))
+
+
+def listing_price_iqr_caps(spark, root):
+    return R.listing_price_iqr_caps(listings_clean(spark, root))
+
+
+def listing_correlations(spark, root):
+    return R.listing_correlations(master(spark, root))
+
+
+def signal_association(spark, root):
+    return R.signal_association(listings_clean(spark, root))
+
+
+def listing_snapshot_diff(spark, root):
+    """What the fill policy and the price filter change: the typed listing
+    snapshot before gap filling against the clean snapshot."""
+    raw = T.raw_listings(spark, root)
+    return R.listing_snapshot_diff(C.parsed_listings(raw), C.clean_listings(raw))
