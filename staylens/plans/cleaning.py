@@ -337,15 +337,19 @@ def assert_unique(df: DataFrame, key: str, what: str) -> None:
         raise DuplicateKeyError(f"{what}: {key} is not unique, e.g. {[r[0] for r in dups]}")
 
 
-def build_master(listings: DataFrame, occupancy: DataFrame, check_unique: bool = True) -> DataFrame:
-    """Clean listings left-joined one-to-one to their calendar rates."""
+def attach_rates(listings: DataFrame, occupancy: DataFrame, check_unique: bool = True) -> DataFrame:
+    """Every clean listing column plus the three calendar rates (left join)."""
     rates = occupancy.select(
         F.col("listing_id").alias("_lid"), "availability_rate", "unavailability_rate", "occupancy_rate_proxy")
     if check_unique:
         assert_unique(listings, "id", "listings")
         assert_unique(rates, "_lid", "occupancy")
-    joined = listings.join(rates, listings.id == rates._lid, "left")
-    return joined.select(*MASTER_COLUMNS)
+    return listings.join(rates, listings.id == rates._lid, "left").drop("_lid")
+
+
+def build_master(listings: DataFrame, occupancy: DataFrame, check_unique: bool = True) -> DataFrame:
+    """Clean listings left-joined one-to-one to their calendar rates."""
+    return attach_rates(listings, occupancy, check_unique).select(*MASTER_COLUMNS)
 
 
 def validate_master(master: DataFrame, markets=None) -> DataFrame:

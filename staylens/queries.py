@@ -15,6 +15,7 @@ from staylens.plans import investment as I
 from staylens.plans import market as M
 from staylens.plans import text as X
 from staylens.plans import profiling as R
+from staylens.plans import pricing as G
 from staylens.sources import tables as T
 
 
@@ -38,6 +39,11 @@ def master(spark: SparkSession, root: str, check_unique: bool = False) -> DataFr
     return C.build_master(listings_clean(spark, root), occupancy(spark, root), check_unique=check_unique)
 
 
+def master_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Master rows with every clean listing column, for feature building."""
+    return C.attach_rates(listings_clean(spark, root), occupancy(spark, root), check_unique=False)
+
+
 def reviews_clean(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_reviews(T.raw_reviews(spark, root))
 
@@ -383,3 +389,62 @@ def listing_snapshot_diff(spark, root):
     snapshot before gap filling against the clean snapshot."""
     raw = T.raw_listings(spark, root)
     return R.listing_snapshot_diff(C.parsed_listings(raw), C.clean_listings(raw))
+
+
+# --------------------------------------------------------------------------- pricing
+
+def _pricing(spark, root):
+    return G.pricing_dataset(master_wide(spark, root))
+
+
+def _pricing_split(spark, root):
+    pricing = _pricing(spark, root)
+    return G.with_split(pricing, G.stratified_split(pricing))
+
+
+def amenity_flags(spark, root):
+    return G.amenity_flags(T.raw_listings(spark, root))
+
+
+def pricing_filter_funnel(spark, root):
+    return G.pricing_filter_funnel(master(spark, root))
+
+
+def pricing_dataset(spark, root):
+    return _pricing(spark, root)
+
+
+def entire_home_premium(spark, root):
+    return G.entire_home_premium(_pricing(spark, root))
+
+
+def price_bands(spark, root):
+    return G.price_bands(master(spark, root))
+
+
+def stratified_split(spark, root):
+    return G.stratified_split(_pricing(spark, root))
+
+
+def neighbourhood_price_baseline_metrics(spark, root):
+    return G.neighbourhood_price_baseline_metrics(_pricing_split(spark, root))
+
+
+def price_model_selection(spark, root):
+    return G.PriceModels(_pricing_split(spark, root)).test_predictions()
+
+
+def price_model_leaderboard(spark, root):
+    return G.PriceModels(_pricing_split(spark, root)).leaderboard()
+
+
+def price_feature_importance(spark, root):
+    return G.PriceModels(_pricing_split(spark, root)).importances()
+
+
+def price_permutation_importance(spark, root):
+    return G.permutation_importance(G.PriceModels(_pricing_split(spark, root)))
+
+
+def price_linear_model(spark, root):
+    return G.price_linear_model(_pricing(spark, root))
