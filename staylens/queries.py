@@ -16,6 +16,7 @@ from staylens.plans import market as M
 from staylens.plans import text as X
 from staylens.plans import profiling as R
 from staylens.plans import pricing as G
+from staylens.plans import segmentation as S
 from staylens.sources import tables as T
 
 
@@ -448,3 +449,55 @@ def price_permutation_importance(spark, root):
 
 def price_linear_model(spark, root):
     return G.price_linear_model(_pricing(spark, root))
+
+
+# --------------------------------------------------------------------------- segmentation
+
+def _segment_features(spark, root):
+    return S.segment_features(master(spark, root))
+
+
+def _kmeans(spark, root):
+    return S.KMeansSegments(_segment_features(spark, root).persist())
+
+
+def segment_features(spark, root):
+    return _segment_features(spark, root)
+
+
+def listing_kmeans_segments(spark, root):
+    return _kmeans(spark, root).labels()
+
+
+def kmeans_elbow(spark, root):
+    return S.kmeans_elbow(_segment_features(spark, root).persist())
+
+
+def cluster_profiles(spark, root):
+    feats = _segment_features(spark, root).persist()
+    return S.cluster_profiles(S.KMeansSegments(feats).labels(), feats, master(spark, root))
+
+
+def cluster_z_profile(spark, root):
+    return _kmeans(spark, root).z_profile()
+
+
+def supply_demand_gap(spark, root):
+    feats = _segment_features(spark, root).persist()
+    return S.supply_demand_gap(S.KMeansSegments(feats).labels(), feats)
+
+
+def neighborhood_ranking(spark, root):
+    return S.neighborhood_ranking(_segment_features(spark, root), master(spark, root))
+
+
+def listing_pca(spark, root):
+    return S.listing_pca(_segment_features(spark, root).persist())
+
+
+def hierarchical_segments(spark, root):
+    return S.hierarchical_segments(_segment_features(spark, root).persist())
+
+
+def segment_silhouette(spark, root):
+    return S.segment_silhouette(_kmeans(spark, root))
