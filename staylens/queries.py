@@ -17,6 +17,7 @@ from staylens.plans import text as X
 from staylens.plans import profiling as R
 from staylens.plans import pricing as G
 from staylens.plans import segmentation as S
+from staylens.plans import experience as E
 from staylens.sources import tables as T
 
 
@@ -501,3 +502,41 @@ def hierarchical_segments(spark, root):
 
 def segment_silhouette(spark, root):
     return S.segment_silhouette(_kmeans(spark, root))
+
+
+# --------------------------------------------------------------------------- guest experience models
+
+def superhost_rule_metrics(spark, root):
+    return E.superhost_rule_metrics(listings_clean(spark, root))
+
+
+def superhost_rating_roc(spark, root):
+    return E.superhost_rating_roc(listings_clean(spark, root))
+
+
+def superhost_logistic(spark, root):
+    return E.superhost_logistic(listings_clean(spark, root))
+
+
+def rating_drivers(spark, root):
+    return E.rating_drivers(listings_clean(spark, root))
+
+
+def superhost_tree_models(spark, root):
+    return E.superhost_tree_models(listings_clean(spark, root))[0]
+
+
+def superhost_feature_importance(spark, root):
+    return E.superhost_tree_models(listings_clean(spark, root))[1]
+
+
+def superhost_neural_classifier(spark, root):
+    return E.superhost_neural_classifier(listings_clean(spark, root))
+
+
+def review_naive_bayes(spark, root):
+    return E.review_naive_bayes(reviews_clean(spark, root), listings_clean(spark, root))[0]
+
+
+def review_naive_bayes_terms(spark, root):
+    return E.review_naive_bayes(reviews_clean(spark, root), listings_clean(spark, root))[1]
