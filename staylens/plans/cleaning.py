@@ -190,13 +190,8 @@ def listing_cleaning_audit(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- calendar
 
-def calendar_tagged(raw: DataFrame) -> DataFrame:
-    """Distinct normalised calendar rows with copy count and reject reason.
-
-    Columns: the eight raw columns after trimming and missing-token handling,
-    ``n_copies`` and ``reject_reason`` ('missing_required', 'bad_date',
-    'bad_available' or NULL when the row is kept).
-    """
+def calendar_normalized(raw: DataFrame) -> DataFrame:
+    """The eight raw calendar columns after trimming and missing-token handling."""
     types = dict(raw.dtypes)
 
     def norm(c):
@@ -213,15 +208,29 @@ def calendar_tagged(raw: DataFrame) -> DataFrame:
         if types.get("maximum_nights") != "string" else P.normalize_id(F.col("maximum_nights")).alias("maximum_nights"),
         F.col("city"),
     )
-    distinct = normalized.groupBy(*CALENDAR_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return normalized
+
+
+def calendar_reject_reason():
+    """First reason a normalised calendar row is rejected; NULL when kept."""
     avail = F.lower(F.col("available"))
-    reason = (
+    return (
         F.when(F.col("listing_id").isNull() | F.col("date").isNull() | F.col("available").isNull(),
                F.lit("missing_required"))
         .when(P.parse_date(F.col("date")).isNull(), F.lit("bad_date"))
         .when(~avail.isin(P.CALENDAR_TRUE_TOKENS + P.CALENDAR_FALSE_TOKENS), F.lit("bad_available"))
     )
-    return distinct.withColumn("reject_reason", reason)
+
+
+def calendar_tagged(raw: DataFrame) -> DataFrame:
+    """Distinct normalised calendar rows with copy count and reject reason.
+
+    Columns: the eight raw columns after trimming and missing-token handling,
+    ``n_copies`` and ``reject_reason`` ('missing_required', 'bad_date',
+    'bad_available' or NULL when the row is kept).
+    """
+    distinct = calendar_normalized(raw).groupBy(*CALENDAR_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return distinct.withColumn("reject_reason", calendar_reject_reason())
 
 
 def _clean_calendar_columns(tagged: DataFrame) -> DataFrame:

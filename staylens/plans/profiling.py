@@ -191,12 +191,12 @@ def listing_outlier_rates(raw: DataFrame, k: int = 20, fence: float = 1.5, min_v
 
 
 CALENDAR_RULES = [
-    ("price_nonpositive", F.col("price") <= 0),
-    ("price_over_5000", F.col("price") > 5000),
-    ("min_nights_at_cap", F.col("minimum_nights") == 1125),
-    ("max_nights_at_cap", F.col("maximum_nights") == 1125),
-    ("min_over_max", F.col("minimum_nights") > F.col("maximum_nights")),
-    ("date_before_window", F.col("date") < F.lit("2025-06-01").cast("date")),
+    ("price_nonpositive", "price <= 0"),
+    ("price_over_5000", "price > 5000"),
+    ("min_nights_at_cap", "minimum_nights = 1125"),
+    ("max_nights_at_cap", "maximum_nights = 1125"),
+    ("min_over_max", "minimum_nights > maximum_nights"),
+    ("date_before_window", "date < DATE'2025-06-01'"),
 ]
 
 
@@ -204,7 +204,7 @@ def calendar_rule_violations(clean_cal: DataFrame, rules=None) -> DataFrame:
     """Per (market, rule): clean calendar rows breaking the rule, and their share."""
     rules = rules or CALENDAR_RULES
     agg = clean_cal.groupBy("city").agg(F.count(F.lit(1)).alias("_rows"),
-                                        *[F.count_if(cond).alias(name) for name, cond in rules])
+                                        *[F.count_if(F.expr(cond)).alias(name) for name, cond in rules])
     long = agg.unpivot(["city", "_rows"], [n for n, _ in rules], "rule", "violations")
     return long.select("city", "rule", F.col("violations").cast("bigint"),
                        (F.col("violations") / F.col("_rows")).alias("share"))

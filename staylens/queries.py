@@ -18,9 +18,20 @@ from staylens.plans import profiling as R
 from staylens.plans import pricing as G
 from staylens.plans import segmentation as S
 from staylens.plans import experience as E
+from staylens import jobs as J
+from staylens.session import ensure_checkpoint_dir, scratch_path as _scratch
+from staylens.sources import csv as V
+from staylens.sources import html as H
+from staylens.streaming import calendar as ST
 from staylens.sources import tables as T
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs under the shared checkpoint root."""
+    ensure_checkpoint_dir(spark)
+    return _scratch(spark, name)
+
+
 # --------------------------------------------------------------------------- shared inputs
 
 def listings_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -540,3 +551,43 @@ def review_naive_bayes(spark, root):
 
 def review_naive_bayes_terms(spark, root):
     return E.review_naive_bayes(reviews_clean(spark, root), listings_clean(spark, root))[1]
+
+
+# --------------------------------------------------------------------------- pages, exports, streams and jobs
+
+def stored_page_tables(spark, root):
+    return H.stored_page_tables(T.stored_pages(spark, root))
+
+
+def clean_reviews_csv_export(spark, root):
+    """Write clean reviews as quoted CSV (one folder per market) under a fresh
+    folder of the shared checkpoint root, and return the rows read back."""
+    reviews = reviews_clean(spark, root)
+    path = scratch_path(spark, "clean_reviews_csv")
+    V.write_quoted_csv(reviews, path, partition_by="city")
+    return V.read_quoted_csv(spark, path, reviews.schema)
+
+
+def calendar_stream_rollup(spark, root):
+    """Run the occupancy stream over the calendar table to completion and
+    return the maintained table."""
+    work = scratch_path(spark, "calendar_stream")
+    ST.run_calendar_stream(spark, root, f"{work}/checkpoint", f"{work}/occupancy",
+                           file_glob=f"{T.CALENDAR}.parquet")
+    return ST.read_stream_result(spark, f"{work}/occupancy")
+
+
+def cleaning_run(spark, root):
+    return J.cleaning_run(spark, root, scratch_path(spark, "cleaning_run"))
+
+
+def market_analysis_run(spark, root):
+    return J.market_analysis_run(spark, root, scratch_path(spark, "market_analysis_run"))
+
+
+def text_mining_run(spark, root):
+    return J.text_mining_run(spark, root, scratch_path(spark, "text_mining_run"))
+
+
+def investment_decision_run(spark, root):
+    return J.investment_decision_run(spark, root, scratch_path(spark, "investment_decision_run"))
