@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from staylens.plans import cleaning_sql as CS
 from staylens.plans import market_sql as MS
+from staylens.plans import profiling_sql as PS
+from staylens.plans import text_sql as TS
 
 
 def oracle_queries() -> dict[str, str]:
@@ -26,6 +28,25 @@ def oracle_queries() -> dict[str, str]:
         "monthly_occupancy": MS.MONTHLY_OCCUPANCY_SQL,
         "snapshot_freshness": MS.SNAPSHOT_FRESHNESS_SQL,
         "review_intensity": MS.REVIEW_INTENSITY_SQL,
+        "review_term_counts": TS.REVIEW_TERM_COUNTS_SQL,
+        "listing_review_documents": TS.LISTING_REVIEW_DOCUMENTS_SQL,
+        "listing_tfidf": TS.LISTING_TFIDF_SQL,
+        "review_language_share": TS.REVIEW_LANGUAGE_SHARE_SQL,
+        "reconcile_review_keys": TS.RECONCILE_REVIEW_KEYS_SQL,
+        "raw_review_inventory": TS.RAW_REVIEW_INVENTORY_SQL,
+        "clean_review_inventory": TS.CLEAN_REVIEW_INVENTORY_SQL,
+        "complaint_cue_rate": TS.COMPLAINT_CUE_RATE_SQL,
+        "review_bag_of_words": TS.REVIEW_BAG_OF_WORDS_SQL,
+        "review_sample_per_market": TS.REVIEW_SAMPLE_PER_MARKET_SQL,
+        "calendar_rule_violations": PS.CALENDAR_RULE_VIOLATIONS_SQL,
+        "amenities_json_quality": PS.AMENITIES_JSON_QUALITY_SQL,
+        "occupancy_proxy_mismatch": PS.OCCUPANCY_PROXY_MISMATCH_SQL,
+        "price_distribution_shape": PS.PRICE_DISTRIBUTION_SHAPE_SQL,
+        "pricing_filter_funnel": PS.PRICING_FILTER_FUNNEL_SQL,
+        "price_bands": PS.PRICE_BANDS_SQL,
+        "signal_association": PS.SIGNAL_ASSOCIATION_SQL,
+        "superhost_rule_metrics": PS.SUPERHOST_RULE_METRICS_SQL,
+        "listing_correlations": PS.LISTING_CORRELATIONS_SQL,
     }
 
 
