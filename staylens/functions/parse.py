@@ -31,9 +31,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character with the Unicode White_Space property (what Java's (?U)\s matches).
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                       "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c) -> Column:
-    """Trim Unicode white space (tabs, newlines, no-break spaces) at both ends."""
-    return F.regexp_replace(_col(c), _UNICODE_TRIM, "")
+    """Trim Unicode white space (tabs, newlines, no-break spaces) at both ends.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every cell of a large table."""
+    return F.trim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_missing(c, tokens=None) -> Column:
