@@ -126,22 +126,22 @@ def assess(docs: DataFrame, references: DataFrame, key: str = "doc_id", text: st
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def of_words(words: Column) -> Column:
-        low = F.filter(F.transform(words, F.lower), lambda w: F.array_contains("common", w))
+        low = F.transform(F.filter(words, lambda w: F.array_contains("common", F.lower(w))), F.lower)
         counts = let(low, lambda own: F.concat(F.transform("common", lambda c: F.size(F.filter(own, lambda w: w == c))), F.array(
             F.size(words) - F.size(own)))).cast("array<double>")
-        return F.struct(F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
-                        repeated_words(words).alias("n_repeat_words"), distance(counts, F.col("word_shares")).alias("word_distance"))
+        return F.struct(F.size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"), distance(counts, F.col("word_shares")).alias("word_distance"))
 
     found = rows.select(
         "key", let(words_of(F.col("text")), of_words).alias("w"), F.length("text").alias("n_chars"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         let(class_counts(F.col("text")), lambda c: F.struct(
-            F.get(c, F.lit(CLASSES.index(SYMBOLS))).alias("n_symbols"), distance(c, F.col("class_shares")).alias("class_distance"))).alias("c"))
+            F.get(c, F.lit(CLASSES.index(SYMBOLS))).alias("n_symbols"),
+            (F.length("text") - F.get(c, F.lit(CLASSES.index(SPACE)))).alias("word_chars"), distance(c, F.col("class_shares")).alias("class_distance"))).alias("c"))
     failed = (F.col("w.n_words") < 10) | (100 * F.col("w.n_repeat_words") > 20 * F.col("w.n_words"))
     strays = ((F.col("n_chars") >= least_chars) & (F.col("c.class_distance") > most_class)) | (
         (F.col("w.n_words") >= least_words) & (F.col("w.word_distance") > most_word))
     return found.select(
         F.col("key").alias(key), *(F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
-            "w.n_words", "w.word_chars", "c.n_symbols", "n_dup_lines", "w.n_repeat_words")),
+            "w.n_words", "c.word_chars", "c.n_symbols", "n_dup_lines", "w.n_repeat_words")),
         failed.alias("base_failed"), (~failed & ~F.coalesce(strays, F.lit(False))).alias("kept"),
         "c.class_distance", "w.word_distance")
