@@ -171,11 +171,14 @@ class Encoder:
         first, last = (np.frombuffer(b"".join(s.ljust(self.depth, fill) for s in spelled), ">u8").reshape(len(spelled), -1)
                        .astype(np.uint64) for fill in (b"\0", b"\xff"))
         self.queries = np.concatenate((first, last))
+        self.long = np.flatnonzero(np.tile(self.lengths > 8, 2))
 
     def edges(self, data: np.ndarray) -> np.ndarray:
         """All occurrences of pieces, packed as (end, 64 - length, id) and sorted."""
         index = SuffixIndex(data, self.depth)
-        low, high = np.split(index.smaller(self.queries), 2)
+        found = np.searchsorted(index.words[index.order], self.queries[:, 0])  # settles pieces of up to 8 bytes
+        found[self.long] = index.smaller(self.queries[self.long])
+        low, high = np.split(found, 2)
         counts = high - low
         lengths = np.repeat(self.lengths, counts)
         ends = index.order[spread(low, counts)] + lengths
@@ -264,7 +267,7 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def run(batches):
         encoder = Encoder(Pieces(**shared.value))
         for batch in batches:
-            for part in slices(batch, text, 2 << 20):
+            for part in slices(batch, text):
                 ids, bounds = encode_batch(encoder, part.column(names.index(text)))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*names, "token_ids"])
