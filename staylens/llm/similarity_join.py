@@ -9,6 +9,7 @@ No node ever yields all its pairs. Its most popular document, the one that meets
 most others over all trees, stands for it: in a group of edited copies that is the
 original. All others are compared with it, exactly. Those it does not match are
 compared with the next most popular one, and so on as long as that finds links.
+A document that other links already join to a leader is not compared with it.
 Documents with equal shingles count as one from the start.
 """
 
@@ -142,11 +143,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = keep(texts.join(popular.select("key"), "key", "left_semi").dropDuplicates(["key"])
                 .mapInArrow(collect, f"key {kind}, shingles array<long>"), "shingles")
 
-    seekers, links = left, None
+    seekers, links, labels = left, None, None
     leaders = left.groupBy("node").agg(F.max(F.struct("popularity", "key")).alias("top"), F.count("*").alias("size")).where("size > 1")
     while True:
         led = keep(seekers.select("key", "node").join(leaders.select("node", "top", F.col("top.key").alias("leader")), "node")
                    .where("key <> leader"), "led")
+        if labels is not None:
+            names = [labels.select(F.col("key").alias(k), F.col("class_id").alias(f"{k}_class")) for k in ("key", "leader")]
+            led = keep(led.join(names[0], "key", "left").join(names[1], "leader", "left").where(
+                F.coalesce("key_class", "key") != F.coalesce("leader_class", "leader")).select("key", "node", "top", "leader"), "led")
         pairs = led.select("key", "leader").distinct()
         a, b = (sets.select(F.col("key").alias(k), F.col("shingles").alias(s)) for k, s in (("key", "own"), ("leader", "its")))
         both = F.size(F.array_intersect("own", "its"))
@@ -157,6 +162,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = found if links is None else links.union(found)
         if matched.isEmpty():
             break
+        labels = _components(links.distinct())
         seekers = keep(led.join(matched, ["key", "leader"], "left_anti"), "seekers")
         next_ones = left.join(seekers.select("node", "top").distinct(), "node").where(F.struct("popularity", "key") < F.col("top"))
         leaders = next_ones.groupBy("node").agg(F.max(F.struct("popularity", "key")).alias("top"))
@@ -165,7 +171,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     counts = members.where("key = rep").select("rep", "n_copies")
     partners = (links.union(links.select("b", "a")).join(counts.withColumnRenamed("rep", "b"), "b")
                 .groupBy(F.col("a").alias("rep")).agg(F.sum("n_copies").alias("others")))
-    classes = _components(links).withColumnRenamed("key", "rep").join(partners, "rep", "left")
+    labels = _components(links) if labels is None else labels
+    classes = labels.withColumnRenamed("key", "rep").join(partners, "rep", "left")
     known = members.join(classes, "rep", "left").select(
         "key", F.coalesce("class_id", "rep").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
         "n_copies")
