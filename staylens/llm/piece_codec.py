@@ -171,12 +171,12 @@ class Encoder:
         first, last = (np.frombuffer(b"".join(s.ljust(self.depth, fill) for s in spelled), ">u8").reshape(len(spelled), -1)
                        .astype(np.uint64) for fill in (b"\0", b"\xff"))
         self.queries = np.concatenate((first, last))
-        self.long = np.flatnonzero(np.tile(self.lengths > 8, 2))
+        self.long = np.flatnonzero(np.tile(self.lengths >= 8, 2))
 
     def edges(self, data: np.ndarray) -> np.ndarray:
         """All occurrences of pieces, packed as (end, 64 - length, id) and sorted."""
         index = SuffixIndex(data, self.depth)
-        found = np.searchsorted(index.words[index.order], self.queries[:, 0])  # settles pieces of up to 8 bytes
+        found = np.searchsorted(index.words[index.order], self.queries[:, 0])  # settles pieces of under 8 bytes
         found[self.long] = index.smaller(self.queries[self.long])
         low, high = np.split(found, 2)
         counts = high - low
