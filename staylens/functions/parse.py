@@ -23,7 +23,7 @@ CALENDAR_FALSE_TOKENS = ["f", "false", "0"]
 NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                   ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
-_NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+_ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|lt|gt|quot|apos|nbsp|amp);"
 _UNICODE_TRIM = r"(?U)^\s+|\s+\z"
 
 
@@ -110,27 +110,28 @@ def as_bigint(c, dtype: str) -> Column:
     return _col(c).cast("bigint")
 
 
-def decode_numeric_entities(c) -> Column:
-    """Decode &#NNN; and &#xHH; character references to their characters."""
-    c = _col(c)
-    parts = F.split(c, _NUMERIC_ENTITY, -1)
-    codes = F.regexp_extract_all(c, F.lit(_NUMERIC_ENTITY), 0)
-    chars = F.transform(codes, lambda e: F.decode(F.unhex(F.lpad(F.hex(
-        F.when(F.lower(e).startswith("&#x"), F.conv(F.regexp_extract(e, r"([0-9a-fA-F]+);", 1), 16, 10))
-        .otherwise(F.regexp_extract(e, r"([0-9]+);", 1)).cast("bigint")), 8, "0")), "utf-32"))
-    joined = F.array_join(F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda i: F.concat(F.try_element_at(parts, i + 1),
-                           F.coalesce(F.try_element_at(chars, i + 1), F.lit("")))), "")
-    return F.when(c.contains("&#"), joined).otherwise(c)
+def _decoded_entity(e: Column) -> Column:
+    """The character of one reference; a number that is no character stays as text."""
+    number = F.when(F.lower(e).startswith("&#x"), F.conv(F.regexp_extract(e, r"([0-9a-fA-F]+);", 1), 16, 10)) \
+        .otherwise(F.regexp_extract(e, r"([0-9]+);", 1)).cast("bigint")
+    valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    # An invalid number never reaches the decoder, which would end the job.
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(F.lit(32))), 8, "0")), "utf-32")
+    out = F.when(e.startswith("&#"), F.when(valid, char).otherwise(e))
+    for entity, named in NAMED_ENTITIES:
+        out = out.when(e == entity, F.lit(named))
+    return out.otherwise(e)
 
 
 def decode_entities(c) -> Column:
-    """Decode numeric character references and the common named entities."""
-    out = decode_numeric_entities(c)
-    for ent, ch in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+    """Decode numeric and common named character references, each exactly once."""
+    c = _col(c)
+    parts = F.split(c, _ENTITY, -1)
+    chars = F.transform(F.regexp_extract_all(c, F.lit(_ENTITY), F.lit(0)), _decoded_entity)
+    joined = F.array_join(F.transform(
+        F.sequence(F.lit(0), F.size(parts) - 1),
+        lambda i: F.concat(F.get(parts, i), F.coalesce(F.get(chars, i), F.lit("")))), "")
+    return F.when(c.contains("&"), joined).otherwise(c)
 
 
 def clean_text(c) -> Column:

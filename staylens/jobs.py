@@ -54,7 +54,7 @@ def cleaning_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     reviews = _write(C.clean_reviews_from_tagged(review_tags), out, "reviews")
     _write(C.review_cleaning_audit(review_tags), out, "audit_reviews", None)
 
-    master = _write(C.build_master(listings, occupancy, check_unique=True), out, "master")
+    master = _write(C.build_master(listings, occupancy), out, "master")
     _write(C.validate_master(master), out, "master_validation", None)
 
     counts = [(name, df.count()) for name, df in [
@@ -69,7 +69,7 @@ def market_analysis_run(spark: SparkSession, source: str, out: str) -> DataFrame
     listings = C.clean_listings(T.raw_listings(spark, source))
     calendar = _write(C.clean_calendar(T.raw_calendar(spark, source)), out, "_staging/calendar")
     occupancy = C.occupancy_rollup(calendar, T.raw_listings(spark, source))
-    master = _write(C.build_master(listings, occupancy, check_unique=False), out, "_staging/master")
+    master = _write(C.build_master(listings, occupancy), out, "_staging/master")
     listings = _write(listings, out, "_staging/listings")
     risk = _write(M.risk_adjusted_revenue(master), out, "risk_adjusted_revenue", None)
     comparison = _write(M.market_comparison(master), out, "market_comparison", None)
@@ -109,7 +109,7 @@ def investment_decision_run(spark: SparkSession, source: str, out: str) -> DataF
     listings = C.clean_listings(T.raw_listings(spark, source))
     calendar = _write(C.clean_calendar(T.raw_calendar(spark, source)), out, "_staging/calendar")
     occupancy = C.occupancy_rollup(calendar, T.raw_listings(spark, source))
-    master = C.build_master(listings, occupancy, check_unique=False)
+    master = C.build_master(listings, occupancy)
     facts = T.market_facts(spark, source)
     # Stage 1: screen and shortlist.
     feasible = _write(I.feasible_listings(I.listing_economics(master)), out, "feasible_listings")

@@ -347,12 +347,18 @@ def assert_unique(df: DataFrame, key: str, what: str) -> None:
 
 
 def attach_rates(listings: DataFrame, occupancy: DataFrame, check_unique: bool = True) -> DataFrame:
-    """Every clean listing column plus the three calendar rates (left join)."""
+    """Every clean listing column plus the three calendar rates (left join).
+
+    With ``check_unique`` the job fails when a listing has more than one occupancy
+    row, which would count it twice. The check is part of the join's own plan."""
     rates = occupancy.select(
         F.col("listing_id").alias("_lid"), "availability_rate", "unavailability_rate", "occupancy_rate_proxy")
     if check_unique:
-        assert_unique(listings, "id", "listings")
-        assert_unique(rates, "_lid", "occupancy")
+        names = rates.columns[1:]
+        once = F.when(F.count("*") > 1, F.raise_error(F.concat(
+            F.lit("occupancy: listing_id is not unique, e.g. "), F.col("_lid").cast("string")))).otherwise(F.first("_all"))
+        rates = (rates.select("_lid", F.struct(*names).alias("_all")).groupBy("_lid").agg(once.alias("_all"))
+                 .select("_lid", "_all.*"))
     return listings.join(rates, listings.id == rates._lid, "left").drop("_lid")
 
 

@@ -235,8 +235,9 @@ STEM_RULES = [("ies", "y", 3), ("ied", "y", 3), ("ing", "", 3), ("edly", "", 3),
 
 
 def conflate(term: Column) -> Column:
-    """A light suffix-folding stem: strips one common inflection ending and
-    undoubles a final consonant left behind ('stopped' -> 'stop')."""
+    """A light suffix-folding stem: strips one common inflection ending, then a
+    final e and a doubled consonant, so all forms meet ('place' and 'places',
+    'add' and 'added', 'stop' and 'stopped')."""
     out = None
     for ending, repl, min_stem in STEM_RULES:
         cond = term.endswith(ending) & (F.length(term) - len(ending) >= min_stem)
@@ -245,8 +246,7 @@ def conflate(term: Column) -> Column:
         stem = F.concat(term.substr(F.lit(1), F.length(term) - len(ending)), F.lit(repl))
         out = F.when(cond, stem) if out is None else out.when(cond, stem)
     folded = out.otherwise(term)
-    undoubled = F.regexp_replace(folded, r"([bdfgmnprt])\1$", "$1")
-    return F.when(folded != term, undoubled).otherwise(term)
+    return F.regexp_replace(F.regexp_replace(folded, r"(?<=\w{3})e$", ""), r"([bdgmprt])\1$|(?<=\w{2})(n)n$", "$1$2")
 
 
 def review_term_conflation(term_counts: DataFrame) -> DataFrame:

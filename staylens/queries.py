@@ -46,15 +46,14 @@ def occupancy(spark: SparkSession, root: str) -> DataFrame:
     return C.occupancy_rollup(calendar_clean(spark, root), T.raw_listings(spark, root))
 
 
-def master(spark: SparkSession, root: str, check_unique: bool = False) -> DataFrame:
-    """Master table for analyses. The key check is the cleaning job's duty;
-    analyses skip it so they do not roll up the calendar twice."""
+def master(spark: SparkSession, root: str, check_unique: bool = True) -> DataFrame:
+    """Master table; fails on listings with more than one occupancy row."""
     return C.build_master(listings_clean(spark, root), occupancy(spark, root), check_unique=check_unique)
 
 
 def master_wide(spark: SparkSession, root: str) -> DataFrame:
     """Master rows with every clean listing column, for feature building."""
-    return C.attach_rates(listings_clean(spark, root), occupancy(spark, root), check_unique=False)
+    return C.attach_rates(listings_clean(spark, root), occupancy(spark, root))
 
 
 def reviews_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -86,11 +85,13 @@ def occupancy_rollup(spark, root):
 
 
 def build_master(spark, root):
-    return master(spark, root, check_unique=True)
+    listings = listings_clean(spark, root)
+    C.assert_unique(listings, "id", "listings")
+    return C.build_master(listings, occupancy(spark, root))
 
 
 def validate_master(spark, root):
-    return C.validate_master(master(spark, root))
+    return C.validate_master(master(spark, root, check_unique=False))
 
 
 def clean_reviews(spark, root):

@@ -21,22 +21,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scans(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one file with one row group is read by a single task,
-    and every row-wise step before the first shuffle would run there. Such a
-    scan is redistributed round-robin; scans of large, multi-file tables
-    already split by row group and are left alone. Column pruning and filter
-    pushdown still reach the Parquet scan through the repartition."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread_small_scans(spark.read.parquet(table_path(root, name)))
+    """Read one table, with the file layout's own partitions.
+
+    Whoever runs a job on files of a single row group can have them dealt out
+    after the scan, by setting ``spark.staylens.scanPartitions``."""
+    df = spark.read.parquet(table_path(root, name))
+    partitions = spark.conf.get("spark.staylens.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def raw_listings(spark, root) -> DataFrame:

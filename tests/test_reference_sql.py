@@ -3,6 +3,8 @@
 import duckdb
 import pytest
 
+from pyspark.errors import PySparkException
+
 from conftest import data_dir
 from frames import assert_same_rows
 from staylens import oracle
@@ -26,12 +28,14 @@ def test_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
     con = duckdb.connect()
     oracle.register_views(con, root)
-    if name == "build_master" and con.sql(DUPLICATE_OCCUPANCY_SQL).fetchall()[0][0] > 0:
-        with pytest.raises(DuplicateKeyError):
-            getattr(Q, name)(spark, root)
+    repeated = con.sql(DUPLICATE_OCCUPANCY_SQL).fetchall()[0][0] > 0
+    try:
+        df = getattr(Q, name)(spark, root)
+        got = [r.asDict() for r in df.collect()]
+    except (DuplicateKeyError, PySparkException) as error:
+        assert repeated and "is not unique" in str(error)
         return
-    df = getattr(Q, name)(spark, root)
-    got = [r.asDict() for r in df.collect()]
+    assert name != "build_master" or not repeated
     rel = con.sql(oracle.oracle_queries()[name])
     cols = df.columns
     assert set(cols) <= set(rel.columns), set(cols) - set(rel.columns)
