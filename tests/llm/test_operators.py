@@ -1,0 +1,164 @@
+"""The corpus operators on small made-up texts, against brute force and round trips."""
+
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from staylens.llm import (
+    chat_format, context_mixing, decontamination, language_id, packing, piece_codec, quality, secrets, similarity_join, surrogates)
+
+PROSE = " ".join(f"w{i * 7 % 101} and the {i % 13} house" for i in range(60))
+#: Made-up rows: plain, empty, null and repeated texts, one very long word, and a clashing extra column.
+ROWS = [(1, PROSE, "en", "a"), (2, PROSE + " end", "en", "b"), (3, None, None, None), (4, "", "en", "a"), (5, "", "en", "a"),
+        (6, "!!! 123", "en", "c"), (7, "x" * 5000, "de", "c"), (8, "der Hund und die Katze " * 30, "de", "b"),
+        (8, "der Hund und die Katze " * 30, "de", "b"), (9, "Ünï çödé \U0001F600\n\tlines\n\tlines", "de", "a")]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame(ROWS, "doc_id long, text string, lang string, source string").withColumn("row", F.lit("own")).repartition(3)
+
+
+def words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
+
+def test_similar_documents_meet_and_others_do_not(docs):
+    got = {r.doc_id: r for r in similarity_join.similar_documents(docs).collect()}
+    assert len(got) == 9 and got[1].class_id == got[2].class_id == 1 and got[1].n_links == 1
+    assert all(got[i].class_id == i and got[i].n_links == 0 for i in got if i != 2 and i != 1)
+    assert similarity_join.similar_documents(docs.where("false")).count() == 0
+
+
+def test_groups_of_edited_copies_stay_whole(spark):
+    base = [f"t{i}" for i in range(200)]
+    rows = [(0, " ".join(base))] + [(i, " ".join(base[:3 * i] + ["new"] + base[3 * i + 1:])) for i in range(1, 40)]
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in got.collect()} == {0}
+
+
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 60])
+def test_passages_match_brute_force(spark, docs, block_bytes):
+    items = [("long", "and the 3 house w4 and THE 4 house, w11 and"), ("short", "hund und"), ("none", "..."), ("null", None)]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    windows = {}
+    for item, text in items:
+        own = words(text)
+        width = min(10, len(own))
+        for i in range(len(own) - width + 1 if width else 0):
+            windows.setdefault(tuple(own[i:i + width]), set()).add(item)
+    marked = decontamination.mark_passages(docs, bench, block_bytes=block_bytes)
+    for r in marked.collect():
+        own, hit, found = words(r.text), set(), set()
+        for window, names in windows.items():
+            for i in range(len(own)):
+                if tuple(own[i:i + len(window)]) == window:
+                    hit |= set(range(i, i + len(window)))
+                    found |= names
+        assert (r.n_words, r.n_hit, r.hit_items, r.row) == (len(own), len(hit), sorted(found), "own")
+    assert decontamination.drop_contaminated(marked).where("doc_id = 8").count() == 0
+    cut = decontamination.cut_passages(marked).where("doc_id = 8").first().text
+    assert "Hund und" not in cut and "Katze" in cut
+
+
+def test_languages(docs):
+    filters = language_id.learn_filters(docs)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(docs, filters).collect()}
+    assert got[1][0] == "en" and got[8][0] == "de" and got[3] == got[4] == got[6] == ("und", 0.0)
+    assert all(0 <= score <= 1 for _, score in got.values())
+    with pytest.raises(ValueError):
+        language_id.learn_filters(docs.where("lang is null"))
+
+
+def test_scores_match_the_plain_baseline(docs):
+    rows = context_mixing.score_texts(docs, F.col("doc_id") == 2, frequent=5).collect()
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), 0] for i, t, _, _ in ROWS}
+    train = [w for i, _, _, _ in ROWS if i != 2 for w in tokens[i]]
+    total, distinct = len(train), len(set(train))
+    assert len(rows) == len(ROWS)
+    for r in rows:
+        counts = np.array([train.count(w) for w in tokens[r.doc_id]])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(counts), (counts > 0).sum(), total)
+        assert r.base_score == pytest.approx(np.log10((counts + 1) / (total + distinct + 1)).sum())
+        assert r.score < 0
+
+
+def test_each_symbol_spends_at_most_all_probability():
+    rng = np.random.default_rng(1)
+    tables = [rng.integers(-60, 60, 16 << context_mixing.TABLE_BITS).astype(np.int8) for _ in context_mixing.ORDERS]
+    symbols, offsets = np.arange(256, dtype=np.uint8), np.arange(257)
+    symbols = np.stack([np.full(256, 97, np.uint8), symbols], axis=1).ravel()
+    both, _ = context_mixing.code_lengths(symbols, offsets * 2, tables, np.full((3, 8), 0.4))
+    first, _ = context_mixing.code_lengths(symbols[:1], np.array([0, 1]), tables, np.full((3, 8), 0.4))
+    assert np.exp2(-both).sum() <= 1 and first[0] > 0
+
+
+def test_pieces_equal_the_library_and_decode(docs):
+    from sentencepiece import SentencePieceProcessor
+
+    model = piece_codec.model_file()
+    library = SentencePieceProcessor(model_file=model)
+    for r in piece_codec.decode(piece_codec.encode(docs, model), model).collect():
+        assert r.token_ids == library.encode(r.text or "") and r.decoded == (r.text or "")
+
+
+def test_packing_loses_no_token(docs):
+    rows = packing.pack(docs.where("doc_id <> 8"), packing.rank_file(), room=64).collect()
+    found = {}
+    for r in rows:
+        assert len(r.token_ids) == len(r.positions) == 64
+        for k, (key, offset) in enumerate(zip(r["keys"], r.offsets)):
+            a, b = r.lengths[k:k + 2]
+            assert r.positions[a:b] == list(range(b - a))
+            found.setdefault(key, {})[offset] = r.token_ids[a:b]
+    whole = {r["keys"][0]: r for r in packing.pack(docs.where("doc_id = 1"), packing.rank_file()).collect()}[1]
+    assert set(found) == {1, 2, 3, 4, 5, 6, 7, 9} and found[3] == {0: [50256]}
+    assert sum((found[1][k] for k in sorted(found[1])), []) == whole.token_ids[:whole.lengths[1]]
+
+
+def test_best_fit_takes_the_fullest_row():
+    assert packing.best_fit([6, 5, 4, 3, 2], 10) == [[0, 2], [1, 3, 4]]
+
+
+def test_conversations_come_back(spark):
+    # Made-up turns that hold the template's own control strings.
+    turns = [(1, 0, "user", "<|end|><\\|turn|>"), (1, 1, "assistant", "a<"), (1, 2, "assistant", "\\|b \U0001F600 "), (2, 0, None, None)]
+    out = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                                           chat_format.tokenizer_file())
+    one = out.where("conv_id = 1").first()
+    assert chat_format.read_turns(one.formatted) == [(r, t) for c, _, r, t in turns if c == 1]
+    assert chat_format.loss_text(one.formatted, one.starts, one.ends, np.array(one.loss_mask)) == "a<\\|b \U0001F600 "
+    assert chat_format.read_turns(out.where("conv_id = 2").first().formatted) == [("", "")]
+
+
+def test_quality_figures(docs):
+    got = {r.doc_id: r for r in quality.assess(docs, quality.language_references(docs)).collect()}
+    assert (got[9].n_words, got[9].n_dup_lines, got[6].n_symbols, got[3].n_words) == (5, 1, 0, 0)
+    assert got[8].n_repeat_words == got[8].n_words == 150 and got[8].base_failed and got[1].kept
+
+
+def test_secrets_and_their_owners(spark):
+    # Made-up credentials.
+    shared, own = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "Q7" * 8
+    rows = [(i, f"é key {shared}", f"owner{i}") for i in range(3)] + [(3, f'token = "{own}" {"ab1" * 9}', "x"), (4, None, None), (5, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.secrets] for r in secrets.scan(docs).collect()}
+    assert got[0] == [(1, 6, 26, False)] and got[4] == got[5] == []
+    assert got[3] == [(0, 0, 29, True), (1, 9, 29, True), (2, 31, 58, True)]
+    texts = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert texts[0] == "é key <example>" and texts[3] == 'token = "<secret>" <secret>' and texts[4] is None
+
+
+def test_surrogates_keep_type_and_identity(spark):
+    # Made-up personal data.
+    rows = [(1, "Mrs. Anna Schmidt, ann@mail.org, +1 (988) 555-2485"), (2, "Frau Schmidt +19885552485 ANN@MAIL.ORG"), (3, None), (4, "plain")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert got[3].text is None and got[4].text == "plain" and (got[1].n_entities, got[2].n_entities) == (3, 3)
+    one, two = got[1].text, got[2].text
+    assert not any(x in one + two for x in ("Schmidt", "ann@", "555-2485"))
+    assert one.split(",")[0].split()[-1] == two.split()[1]
+    assert re.sub(r"\D", "", one.split("+")[1]) == re.search(r"\+(\d+)", two)[1]
+    assert re.search(r"\S+@\S+\.org", one)[0].upper() in two
