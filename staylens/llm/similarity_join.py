@@ -126,8 +126,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, bounds = shingle_sets(find_words(*text_bytes(part.column(1)), ALPHANUMERIC))
+                short = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(codes.view(np.int64)))], ["key", "shingles"])
+                    pa.array(bounds, pa.int32()), pa.array(short))], ["key", "shingles"])
 
     signed = keep(texts.mapInArrow(sign, f"key {kind}, one long, two long, nodes array<long>").dropDuplicates(["key"]), "signatures")
     copies = signed.groupBy("one", "two").agg(F.min("key").alias("rep"), F.count("*").alias("n_copies"))
@@ -140,8 +141,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = short.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     popular = keep(short.join(shared, "node").groupBy("key").agg(F.sum("size").alias("popularity")), "popular")
     left = keep(signatures.join(popular, "key").select("key", "popularity", F.explode("nodes").alias("node")), "nodes")
+    # Half of each hash is enough to compare two sets: they hold far fewer shingles than it has values.
     sets = keep(texts.join(popular.select("key"), "key", "left_semi").dropDuplicates(["key"])
-                .mapInArrow(collect, f"key {kind}, shingles array<long>"), "shingles")
+                .mapInArrow(collect, f"key {kind}, shingles array<int>")
+                .withColumn("shingles", F.array_distinct("shingles")), "shingles")
 
     seekers, links, labels = left, None, None
     leaders = left.groupBy("node").agg(F.max(F.struct("popularity", "key")).alias("top"), F.count("*").alias("size")).where("size > 1")
