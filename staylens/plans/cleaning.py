@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import parse as P
+from staylens.operators.ranking import top_k_per_group
 from staylens.functions.numeric import clip
 
 # (output column, target type, parse rule) for the clean listing table.
@@ -371,37 +372,28 @@ def validate_master(master: DataFrame, markets=None) -> DataFrame:
     """One row per declared constraint: violations, passed, up to ten example ids."""
     markets = markets or MARKETS
     missing_cols = [c for c in MASTER_COLUMNS if c not in master.columns]
-    id_counts = master.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-    dup = (id_counts.where(F.col("_n") > 1)
-           .agg(F.sum("_n").alias("v"),
-                F.slice(F.sort_array(F.collect_list(F.col("id"))), 1, 10).alias("ex"))
-           .select(F.lit("id_unique").alias("constraint_name"), F.coalesce("v", F.lit(0)).cast("bigint").alias("violations"), "ex"))
-
-    def rule(name, bad, with_examples=True):
-        agg = master.agg(
-            F.count_if(bad).alias("v"),
-            F.slice(F.sort_array(F.collect_set(F.when(bad, F.col("id")))), 1, 10) if with_examples
-            else F.array().cast("array<bigint>"))
-        return agg.toDF("v", "ex").select(F.lit(name).alias("constraint_name"), F.col("v").cast("bigint").alias("violations"), "ex")
-
     occ = F.col("occupancy_rate_proxy")
     rat = F.col("review_scores_rating")
-    parts = [
-        dup,
-        rule("id_not_null", F.col("id").isNull(), with_examples=False),
-        rule("price_not_null", F.col("price").isNull()),
-        rule("city_allowed", F.col("city").isNull() | ~F.col("city").isin(markets)),
-        rule("occupancy_in_range", occ.isNotNull() & ((occ < 0) | (occ > 1))),
-        rule("rating_in_range", rat.isNotNull() & ((rat < 0) | (rat > 5))),
-    ]
-    spark = master.sparkSession
-    req = spark.createDataFrame([("required_columns", len(missing_cols))], "constraint_name string, violations bigint") \
-        .withColumn("ex", F.array().cast("array<bigint>"))
-    out = parts[0]
-    for p in parts[1:] + [req]:
-        out = out.unionByName(p)
-    return out.select("constraint_name", "violations", (F.col("violations") == 0).alias("passed"),
-                      F.coalesce(F.col("ex"), F.array().cast("array<bigint>")).alias("examples"))
+    rules = {
+        "id_not_null": F.col("id").isNull(),
+        "price_not_null": F.col("price").isNull(),
+        "city_allowed": F.col("city").isNull() | ~F.col("city").isin(markets),
+        "occupancy_in_range": occ.isNotNull() & ((occ < 0) | (occ > 1)),
+        "rating_in_range": rat.isNotNull() & ((rat < 0) | (rat > 5)),
+    }
+    repeated = master.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    counts = (master.agg(*[F.count_if(bad).alias(name) for name, bad in rules.items()])
+              .unpivot([], list(rules), "constraint_name", "violations")
+              .union(repeated.agg(F.lit("id_unique"), F.coalesce(F.sum("_n"), F.lit(0))))
+              .union(master.sparkSession.range(1).select(F.lit("required_columns"), F.lit(len(missing_cols)))))
+    broken = (master.select("id", F.explode(F.array_compact(F.array(
+                  *[F.when(bad, F.lit(name)) for name, bad in rules.items()]))).alias("constraint_name"))
+              .union(repeated.select("id", F.lit("id_unique"))).where(F.col("id").isNotNull()).distinct())
+    examples = (top_k_per_group(broken, ["constraint_name"], ["id"], 10, salt_key=["id"])
+                .groupBy("constraint_name").agg(F.sort_array(F.collect_list("id")).alias("ex")))
+    return counts.join(examples, "constraint_name", "left").select(
+        "constraint_name", F.col("violations").cast("bigint").alias("violations"), (F.col("violations") == 0).alias("passed"),
+        F.coalesce(F.col("ex"), F.array().cast("array<bigint>")).alias("examples"))
 
 
 # --------------------------------------------------------------------------- reviews

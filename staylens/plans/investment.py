@@ -400,12 +400,14 @@ def portfolio_scores(pool_df: DataFrame, correlation: DataFrame, risk: DataFrame
     mr = risk.select(F.col("city").alias("_mrc"), "market_risk")
     reg = facts.select(F.col("city").alias("_rc"), F.col("regulatory_score"))
     p = (pool_df.join(mr, pool_df.city == mr._mrc, "left").join(reg, pool_df.city == reg._rc, "left")
-         .select("segment", "city", "neighbourhood", "property_type", "rev_p25", "rev_p50", "rev_p75",
-                 "revenue_iqr", F.coalesce("market_risk", F.lit(0.5)).alias("market_risk"),
+         .select("segment", *SEGMENT_KEYS, "rev_p25", "rev_p50", "rev_p75", "revenue_iqr", F.coalesce("market_risk", F.lit(0.5)).alias("market_risk"),
                  F.coalesce("regulatory_score", F.lit(0.5)).alias("regulatory_score")))
     a = p.select(*[F.col(c).alias(f"a_{c}") for c in p.columns])
     b = p.select(*[F.col(c).alias(f"b_{c}") for c in p.columns])
-    pairs = F.broadcast(a).join(b, F.col("a_segment") < F.col("b_segment"))
+    # Labels leave out the neighbourhood group, so equal ones are told apart by the whole key.
+    order = ["segment", *SEGMENT_KEYS]
+    pairs = F.broadcast(a).join(b, F.struct(*[F.col(f"a_{c}").alias(c) for c in order])
+                                < F.struct(*[F.col(f"b_{c}").alias(c) for c in order]))
     corr = correlation.select(F.col("city_a").alias("_ca"), F.col("city_b").alias("_cb"), F.col("corr").alias("_corr"))
     pairs = pairs.join(F.broadcast(corr), (pairs.a_city == corr._ca) & (pairs.b_city == corr._cb), "left")
     same_city = F.col("a_city") == F.col("b_city")

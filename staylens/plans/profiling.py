@@ -371,8 +371,8 @@ def listing_snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id") -> Da
 
     Returns long rows (section, item, old_value, new_value, delta): schema
     changes per column, row counts, NULL counts per shared column, and
-    counts of changed, new and missing keys. Rows are compared by a hash of
-    all shared columns after a join on the key, never by a bare hash alone.
+    counts of changed, new and missing keys. Rows with the same key are compared
+    in all shared columns.
     """
     old_types, new_types = dict(old.dtypes), dict(new.dtypes)
     spark = old.sparkSession

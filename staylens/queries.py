@@ -399,10 +399,14 @@ def signal_association(spark, root):
 
 
 def listing_snapshot_diff(spark, root):
-    """What the fill policy and the price filter change: the typed listing
-    snapshot before gap filling against the clean snapshot."""
-    raw = T.raw_listings(spark, root)
-    return R.listing_snapshot_diff(C.parsed_listings(raw), C.clean_listings(raw))
+    """What changed between the earlier scrape and this one, both cleaned.
+
+    A column counts as part of a snapshot only if its scrape had it."""
+    def snapshot(raw):
+        clean = C.clean_listings(raw)
+        return clean.select(*[c for c in clean.columns if c in raw.columns])
+
+    return R.listing_snapshot_diff(snapshot(T.earlier_listings(spark, root)), snapshot(T.raw_listings(spark, root)))
 
 
 # --------------------------------------------------------------------------- pricing
@@ -572,9 +576,10 @@ def clean_reviews_csv_export(spark, root):
 def calendar_stream_rollup(spark, root):
     """Run the occupancy stream over the calendar table to completion and
     return the maintained table."""
+    # As a pattern, the path may name a single file as well as a folder of parts.
+    source = T.table_path(root, f"{{{T.CALENDAR}}}")
     work = scratch_path(spark, "calendar_stream")
-    ST.run_calendar_stream(spark, root, f"{work}/checkpoint", f"{work}/occupancy",
-                           file_glob=f"{T.CALENDAR}.parquet")
+    ST.run_calendar_stream(spark, source, f"{work}/checkpoint", f"{work}/occupancy")
     return ST.read_stream_result(spark, f"{work}/occupancy")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LISTINGS = "rental_listings"
+EARLIER_LISTINGS = "earlier_listings"
 CALENDAR = "listing_calendar"
 REVIEWS = "guest_reviews"
 PAGES = "stored_pages"
@@ -35,6 +36,10 @@ def raw_listings(spark, root) -> DataFrame:
     return read_table(spark, root, LISTINGS)
 
 
+def earlier_listings(spark, root) -> DataFrame:
+    return read_table(spark, root, EARLIER_LISTINGS)
+
+
 def raw_calendar(spark, root) -> DataFrame:
     return read_table(spark, root, CALENDAR)
 

@@ -6,7 +6,8 @@ deduplication (state keyed by the whole normalised row, kept in the state
 store under the checkpoint), rejected rows are filtered, and a streaming
 aggregate keeps per-(city, listing) counts and date bounds. There is no
 watermark: late rows for old dates still count, so state grows with the
-distinct rows, which the state store spills and checkpoints.
+distinct rows. RocksDB holds it on disk, unless the session names another
+state store.
 
 Progress (source offsets and state) lives in the checkpoint folder, so a
 stopped query restarts where it stopped without losing or counting a row
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from staylens.functions import parse as P
 from staylens.plans.cleaning import CALENDAR_COLUMNS, calendar_normalized, calendar_reject_reason
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RESULT_COLUMNS = ["listing_id", "city", "n_days", "n_days_available", "n_days_unavailable",
                   "occupancy_rate_proxy", "first_date", "last_date"]
 
@@ -58,6 +62,8 @@ def run_calendar_stream(spark: SparkSession, source: str, checkpoint: str, outpu
     def replace_result(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
+    if STATE_STORE not in spark.conf.getAll:
+        spark.conf.set(STATE_STORE, ROCKSDB)
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(replace_result))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
