@@ -1,22 +1,25 @@
 """N-gram Jaccard join: documents whose five-word shingles overlap by 0.8 or more.
 
-Candidates come from an LSH forest. Each tree is a trie over MinHash signatures;
-documents under one node share that prefix of their signature. Matching starts at
-long prefixes, which only close copies share, and shortens them until a pair at
-the threshold would meet in some tree with the wanted probability.
-
-No node ever yields all its pairs. Its most popular document, the one that meets
-most others over all trees, stands for it: in a group of edited copies that is the
-original. All others are compared with it, exactly. Those it does not match are
-compared with the next most popular one, and so on as long as that finds links.
-A document that other links already join to a leader is not compared with it.
-Documents with equal shingles count as one from the start.
+Candidates come from MinHash signatures: documents meet under a node when they share
+a prefix of their signature in one of several trees. The prefix is as long as it may
+be for a pair at the threshold to meet in some tree with the wanted probability.
+
+All members of a node are compared with each other, exactly. Large nodes are dealt
+into blocks, and each pair of blocks is a piece of work of its own. Pairs are never
+written out: a piece yields the number of matches of each document and one link to
+the group it belongs to. A pair that meets under several nodes counts under the
+first of them, and nodes with the same members are compared once. Documents with
+equal shingles count as one from the start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ THRESHOLD = 0.8
 TREES = 16
 LONGEST = 8
 RECALL = 0.999
+BLOCK = 2048
+_COLUMNS = 4096
 
 
 def shortest_prefix(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> int:
@@ -57,24 +62,99 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(rows, np.arange(len(sizes) + 1))
 
 
-def tree_nodes(codes: np.ndarray, bounds: np.ndarray, lengths: list[int]) -> np.ndarray:
-    """For each row with shingles, its node in every tree at every prefix length."""
+def tree_nodes(codes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """For each row with shingles, its node in every tree."""
     starts = bounds[:-1][np.diff(bounds) > 0]
     low = codes.astype(np.uint32)
-    nodes = np.zeros((len(starts), len(lengths) * TREES), np.uint64)
+    nodes = np.zeros((len(starts), TREES), np.uint64)
     keys = mix(np.arange(2 * TREES * LONGEST, dtype=np.uint64) + np.uint64(1)).astype(np.uint32).reshape(2, TREES, LONGEST)
     with np.errstate(over="ignore"):
         for tree in range(TREES if len(starts) else 0):
-            prefix = np.full(len(starts), np.uint64(tree + 1))
-            for depth in range(LONGEST):
+            nodes[:, tree] = tree + 1
+            for depth in range(length):
                 hashed = (low ^ keys[1, tree, depth]) * (keys[0, tree, depth] | np.uint32(1))
                 hashed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-                prefix = mix(prefix + np.minimum.reduceat(hashed, starts).astype(np.uint64) + np.uint64(depth))
-                if depth + 1 in lengths:
-                    nodes[:, lengths.index(depth + 1) * TREES + tree] = prefix
+                nodes[:, tree] = mix(nodes[:, tree] + np.minimum.reduceat(hashed, starts).astype(np.uint64) + np.uint64(depth))
     return nodes
 
 
+@dataclass
+class Sets:
+    """Sets of numbers: all their values, and the row of each value."""
+
+    values: np.ndarray
+    rows: np.ndarray
+    n: int
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> Sets:
+        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        return cls(lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes), len(sizes))
+
+    def below(self, value: int) -> Sets:
+        less = self.values < value
+        return Sets(self.values[less], self.rows[less], self.n)
+
+    def shared(self, other: Sets) -> np.ndarray:
+        """How many values each set has in common with each of the others."""
+        total = np.zeros((self.n, other.n), np.float32)
+        common = np.intersect1d(self.values, other.values)
+        if not len(common):
+            return total
+        sides = []
+        for own in (self, other):
+            at = np.minimum(np.searchsorted(common, own.values), len(common) - 1)
+            held = common[at] == own.values
+            order = np.argsort(at[held], kind="stable")
+            sides.append((at[held][order], own.rows[held][order], own.n))
+        for start in range(0, len(common), _COLUMNS):
+            width = min(_COLUMNS, len(common) - start)
+            parts = []
+            for at, rows, n in sides:
+                a, b = np.searchsorted(at, [start, start + width])
+                parts.append(np.zeros((n, width), np.float32))
+                parts[-1][rows[a:b], at[a:b] - start] = 1
+            total += parts[0] @ parts[1].T
+        return total
+
+
+def groups(matched: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column, the first row of the group that matches join it to; -1 for none."""
+    rows, columns = np.full(matched.shape[0], -1), np.full(matched.shape[1], -1)
+    for first in np.flatnonzero(matched.any(axis=1)).tolist():
+        new = np.array([first] if rows[first] < 0 else [], np.int64)
+        while len(new):
+            rows[new] = first
+            reached = np.flatnonzero(matched[new].any(axis=0) & (columns < 0))
+            columns[reached] = first
+            new = np.flatnonzero(matched[:, reached].any(axis=1) & (rows < 0))
+    return rows, columns
+
+
+def compare(node: int, sides: list[pa.StructArray], threshold: float) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """Match the members of a block with each other, or those of two blocks.
+
+    Yields (key, first key of its group, matching documents) of those that match any."""
+    own, other = sides[0].flatten(), sides[-1].flatten()
+    earlier = Sets.of(own[2]).below(node).shared(Sets.of(other[2]).below(node))
+    matched = earlier == 0
+    if len(sides) == 1:
+        np.fill_diagonal(matched, False)
+    if not matched.any():
+        return
+    both = Sets.of(own[3]).shared(Sets.of(other[3])).astype(np.float64)
+    sizes = [pc.list_value_length(x[3]).to_numpy(zero_copy_only=False) for x in (own, other)]
+    matched &= both >= threshold * (sizes[0][:, None] + sizes[1] - both)
+    weights = [x[1].to_numpy(zero_copy_only=False) for x in (own, other)]
+    counts = matched @ weights[1], weights[0] @ matched
+    if len(sides) == 1:
+        np.fill_diagonal(matched, matched.any(axis=1))  # row and column are one document here
+    found = zip((own, other), groups(matched), counts, strict=True)
+    for side, first, n in list(found)[:len(sides)]:
+        at = np.flatnonzero(first >= 0)
+        yield side[0].take(pa.array(at)), own[0].take(pa.array(first[at])), n[at]
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(key, class_id) of every linked document; the id is the group's least key.
 
@@ -101,11 +181,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Returns a row per distinct key: the key; ``class_id``, the least key among all
     documents that links join to it, directly or by way of others; ``n_links``, the
-    number of other documents found to match it directly; ``n_copies``, how many
+    number of other documents that match it directly; ``n_copies``, how many
     documents have the same shingles, itself included. A document without words
     is a class of its own. Words are lower-cased runs of letters and digits."""
-    shortest = shortest_prefix(threshold, recall=recall)
-    lengths = sorted({shortest, (shortest + LONGEST + 1) // 2, LONGEST})
+    length = shortest_prefix(threshold, recall=recall)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
 
@@ -114,7 +193,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for part in slices(batch, "text"):
                 codes, bounds = shingle_sets(find_words(*text_bytes(part.column(1)), ALPHANUMERIC))
                 filled = np.diff(bounds) > 0
-                nodes = tree_nodes(codes, bounds, lengths)
+                nodes = tree_nodes(codes, bounds, length)
                 with np.errstate(over="ignore"):
                     sums = [row_sums(x.view(np.int64), bounds)[filled] for x in (codes, mix(codes))]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * nodes.shape[1]),
@@ -130,51 +209,39 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(short))], ["key", "shingles"])
 
+    def match(batches):
+        for batch in batches:
+            for node, sides in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for found in compare(node, [side["members"].values for side in sides], threshold):
+                    yield pa.RecordBatch.from_arrays([*found[:2], pa.array(found[2], pa.int64())], ["a", "b", "n"])
+
     signed = keep(texts.mapInArrow(sign, f"key {kind}, one long, two long, nodes array<long>").dropDuplicates(["key"]), "signatures")
     copies = signed.groupBy("one", "two").agg(F.min("key").alias("rep"), F.count("*").alias("n_copies"))
     members = keep(signed.select("key", "one", "two").join(copies, ["one", "two"]).select("key", "rep", "n_copies"), "copies")
-    reps = members.where("key = rep").select("key")
-
-    # Whoever shares no shortest prefix in any tree has no candidates and leaves here.
-    signatures = signed.select("key", "nodes").join(reps, "key")
-    short = signatures.select("key", F.explode(F.slice("nodes", 1, TREES)).alias("node"))
-    shared = short.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    popular = keep(short.join(shared, "node").groupBy("key").agg(F.sum("size").alias("popularity")), "popular")
-    left = keep(signatures.join(popular, "key").select("key", "popularity", F.explode("nodes").alias("node")), "nodes")
+
+    # Whoever shares no node has no candidates and leaves here. Of nodes with the same members one stays.
+    placed = signed.join(members.where("key = rep").select("key", "n_copies"), "key").select("key", "n_copies", F.explode("nodes").alias("node"))
+    same = [F.bit_xor(F.xxhash64("key", F.lit(k))).alias(f"same_{k}") for k in range(2)]
+    nodes = (placed.groupBy("node").agg(F.count("*").alias("size"), *same).where("size > 1")
+             .groupBy("size", "same_0", "same_1").agg(F.min("node").alias("node")).select("node", "size"))
+    met = keep(placed.join(nodes, "node").groupBy("key", "n_copies").agg(F.collect_list(F.struct("node", "size")).alias("places")), "places")
     # Half of each hash is enough to compare two sets: they hold far fewer shingles than it has values.
-    sets = keep(texts.join(popular.select("key"), "key", "left_semi").dropDuplicates(["key"])
-                .mapInArrow(collect, f"key {kind}, shingles array<int>")
-                .withColumn("shingles", F.array_distinct("shingles")), "shingles")
-
-    seekers, links, labels = left, None, None
-    leaders = left.groupBy("node").agg(F.max(F.struct("popularity", "key")).alias("top"), F.count("*").alias("size")).where("size > 1")
-    while True:
-        led = keep(seekers.select("key", "node").join(leaders.select("node", "top", F.col("top.key").alias("leader")), "node")
-                   .where("key <> leader"), "led")
-        if labels is not None:
-            names = [labels.select(F.col("key").alias(k), F.col("class_id").alias(f"{k}_class")) for k in ("key", "leader")]
-            led = keep(led.join(names[0], "key", "left").join(names[1], "leader", "left").where(
-                F.coalesce("key_class", "key") != F.coalesce("leader_class", "leader")).select("key", "node", "top", "leader"), "led")
-        pairs = led.select("key", "leader").distinct()
-        a, b = (sets.select(F.col("key").alias(k), F.col("shingles").alias(s)) for k, s in (("key", "own"), ("leader", "its")))
-        both = F.size(F.array_intersect("own", "its"))
-        matched = keep(pairs.join(a, "key").join(b, "leader").withColumn("both", both)
-                       .where(F.col("both") >= threshold * (F.size("own") + F.size("its") - F.col("both")))
-                       .select("key", "leader"), "matched")
-        found = matched.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-        links = found if links is None else links.union(found)
-        if matched.isEmpty():
-            break
-        labels = _components(links.distinct())
-        seekers = keep(led.join(matched, ["key", "leader"], "left_anti"), "seekers")
-        next_ones = left.join(seekers.select("node", "top").distinct(), "node").where(F.struct("popularity", "key") < F.col("top"))
-        leaders = next_ones.groupBy("node").agg(F.max(F.struct("popularity", "key")).alias("top"))
-
-    links = keep(links.distinct(), "links")
-    counts = members.where("key = rep").select("rep", "n_copies")
-    partners = (links.union(links.select("b", "a")).join(counts.withColumnRenamed("rep", "b"), "b")
-                .groupBy(F.col("a").alias("rep")).agg(F.sum("n_copies").alias("others")))
-    labels = _components(links) if labels is None else labels
+    sets = (texts.join(met.select("key"), "key", "left_semi").dropDuplicates(["key"])
+            .mapInArrow(collect, f"key {kind}, shingles array<int>").withColumn("shingles", F.array_distinct("shingles")))
+    member = F.struct("key", "n_copies", F.col("places.node").alias("nodes"), "shingles").alias("member")
+    rows = keep(met.join(sets, "key").select(member, "places"), "members").select("member", F.explode("places").alias("place")).select(
+        "member", "place.node", F.ceil(F.col("place.size") / BLOCK).alias("parts"))
+    small = rows.where("parts = 1").groupBy("node").agg(F.collect_list("member").alias("members")).select(
+        "node", F.array(F.struct(F.lit(0).cast("long").alias("block"), "members")).alias("sides"))
+    blocks = (rows.where("parts > 1").groupBy("node", "parts", F.pmod(F.xxhash64("member.key"), "parts").alias("block"))
+              .agg(F.collect_list("member").alias("members")))
+    large = (blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .groupBy("node", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+             .agg(F.collect_list(F.struct("block", "members")).alias("sides")).where("low = high or size(sides) = 2").select("node", "sides"))
+    found = keep(small.union(large).mapInArrow(match, f"a {kind}, b {kind}, n long"), "matches")
+
+    labels = _components(found.where("a <> b").select("a", "b").distinct())
+    partners = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("others"))
     classes = labels.withColumnRenamed("key", "rep").join(partners, "rep", "left")
     known = members.join(classes, "rep", "left").select(
         "key", F.coalesce("class_id", "rep").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),

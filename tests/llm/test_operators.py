@@ -39,6 +39,27 @@ def test_groups_of_edited_copies_stay_whole(spark):
     assert {r.class_id for r in got.collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [similarity_join.BLOCK, 7])
+def test_every_similar_pair_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
+    rng, base = np.random.default_rng(3), [f"t{i}" for i in range(200)]
+    rows = []
+    for i in range(60):  # one text with one to five changed words: some pairs are similar, some are not
+        own = list(base)
+        for at in rng.choice(200, 1 + i % 5, replace=False):
+            own[at] = f"n{i}"
+        rows.append((i, " ".join(own)))
+    rows.append((60, rows[0][1]))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for _, t in rows]
+    links = [{j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)} for i, a in enumerate(sets)]
+    classes = list(range(len(sets)))
+    for _ in sets:
+        classes = [min([classes[i], *(classes[j] for j in links[i])]) for i in range(len(sets))]
+    got = {r.doc_id: r for r in similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), recall=1 - 1e-9).collect()}
+    assert [got[i].n_links for i in range(len(sets))] == [len(x) for x in links]
+    assert [got[i].class_id for i in range(len(sets))] == classes
+
+
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 60])
 def test_passages_match_brute_force(spark, docs, block_bytes):
     items = [("long", "and the 3 house w4 and THE 4 house, w11 and"), ("short", "hund und"), ("none", "..."), ("null", None)]
