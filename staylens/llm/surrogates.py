@@ -25,12 +25,19 @@ _MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин"
 _NAME = r"\.?\x20(\p{Lu}[\p{L}'’-]+(?:\x20\p{Lu}[\p{L}'’-]+){0,2})"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+#: Grouped numbers without a country's code or brackets: 3-3-4 digits with one separator, pairs of digits
+#: (these also after a country's code), and an area code that begins with 0. Dates and grouped thousands differ from all.
+_NATIONAL = (r"(?<![0-9+])(?<![0-9][.,/-])(?:[2-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}"
+             r"|0[1-9][0-9]{0,3}[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4})(?![0-9]|[.,/-][0-9])"
+             r"|(?<![0-9])\+[0-9]{1,3}[ .-]?[1-9](?:[ .-][0-9]{2}){4}(?![0-9])")
+
 #: Patterns and the group that is the entity. Where two overlap, the earlier kind wins.
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", 0),
     "ip": (rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])", 0),
     "card": (r"(?<![0-9])[3-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", 0),
-    "phone": (r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|(?<=[0-9][ .-])[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
+    "phone": (rf"{_NATIONAL}|"
+              r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|(?<=[0-9][ .-])[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
               r"|(?<![0-9])\+[0-9]{9,14}(?![0-9])", 0),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0),
     "woman": (rf"(?<!\p{{L}})(?:{_FEMALE}){_NAME}", 1),
@@ -98,7 +105,7 @@ def surrogate(secret: str, kind: Column, value: Column, attempt: Column) -> Colu
     email = F.concat(_letters(code, user), F.lit("@"), _letters(domain, F.lit(10)), F.lit("."), F.substring_index(host, ".", -1))
     ip = F.concat_ws(".", _number(code, 1, 223) + 1, *(_number(code, 1 + 6 * j, 256) for j in (1, 2, 3)))
     card = let(F.concat(F.substring(value, 1, 1), F.substring(digits, 1, 14)), lambda d: F.concat(d, _luhn_digit(d)))
-    area = F.greatest(F.length(value) - 10, F.lit(0))  # the country's code stays
+    area = F.greatest(F.length(value) - 10, value.startswith("0").cast("int"))  # the country's code or the leading 0 stays
     phone = F.concat(F.substring(value, F.lit(1), area), (_number(code, 90, 8) + 2).cast("string"),
                      F.substring(digits, F.lit(1), F.length(value) - area - 1))
     cyrillic = value.rlike(r"\p{IsCyrillic}")

@@ -183,3 +183,17 @@ def test_surrogates_keep_type_and_identity(spark):
     assert one.split(",")[0].split()[-1] == two.split()[1]
     assert re.sub(r"\D", "", one.split("+")[1]) == re.search(r"\+(\d+)", two)[1]
     assert re.search(r"\S+@\S+\.org", one)[0].upper() in two
+
+
+def test_national_phone_numbers(spark):
+    # Made-up phone numbers.
+    numbers = ["555-123-4567", "555.123.4567", "555 123 4567", "020 7946 0958", "030 1234567", "030/1234567", "01234 567890",
+               "0171 123 4567", "01 23 45 67 89", "+33 1 23 45 67 89", "(030) 123 4567", "+44 20 7946 0958"]
+    plain = ["2024-01-15", "15.01.2024", "01/02/2024", "2024-01-15 12:30:45", "1234567", "5551234567", "123 456 789", "1,234,567.89",
+             "0.12345678", "10 000 000", "01.02.2024 - 03.02.2024"]
+    docs = spark.createDataFrame(list(enumerate(f"call {x}, please" for x in numbers + plain)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for i, number in enumerate(numbers + plain):
+        put = got[i].text[5:-8]
+        assert (put != number) == (number in numbers) and re.sub("[0-9]", "0", put) == re.sub("[0-9]", "0", number), number
+        assert got[i].n_entities == (number in numbers) and (put[0] == "0") == (number[0] == "0"), number
