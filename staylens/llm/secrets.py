@@ -20,7 +20,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Other long runs that mix letters and digits count only if a single owner has them.
+#: Other long runs that mix letters and digits count only while they look live.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{32,}"
 NAMES = [*KINDS, "opaque"]
 WIDELY = 3
@@ -60,7 +60,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str =
         "secret", F.sha2(F.col("span.value"), 256))
     verdicts = (each.select("row", "span", "secret").join(ownership(each), "secret")
                 .withColumn("live", F.col("owners") < widely)
-                .where((F.col("span.kind") < len(KINDS)) | (F.col("owners") == 1))
+                .where((F.col("span.kind") < len(KINDS)) | F.col("live"))
                 .groupBy("row").agg(F.collect_list(F.struct("span.*", "owners", "repos", "live")).alias("secrets")))
     found = rows.drop("spans", "owner", "repo").join(verdicts, "row", "left").drop("row")
     empty = F.array().cast(found.schema["secrets"].dataType)

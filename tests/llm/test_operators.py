@@ -197,3 +197,13 @@ def test_national_phone_numbers(spark):
         put = got[i].text[5:-8]
         assert (put != number) == (number in numbers) and re.sub("[0-9]", "0", put) == re.sub("[0-9]", "0", number), number
         assert got[i].n_entities == (number in numbers) and (put[0] == "0") == (number[0] == "0"), number
+
+
+def test_opaque_credentials_of_two_owners_are_live(spark):
+    # Made-up credentials.
+    two, three = "kQ7" * 12, "Zx9" * 12
+    rows = [(i, f"use {three}" + (f" or {two}" if i < 2 else ""), f"owner{i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: [(s.value, s.owners, s.live) for s in r.secrets] for r in secrets.scan(docs).collect()}
+    assert got == {0: [(two, 2, True)], 1: [(two, 2, True)], 2: []}
+    assert {r.text for r in secrets.redact(docs).collect()} == {f"use {three} or <secret>", f"use {three}"}
