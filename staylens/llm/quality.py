@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.spans import let
+from staylens.operators.ranking import top_k_per_group
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -74,37 +75,36 @@ def distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(let(let(counts, normal), from_own) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 200) -> DataFrame:
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Reference shares per language, from all documents.
 
     Columns: ``lang``, ``common`` (its most common words), ``word_shares`` (of
     these, then of all others) and ``class_shares``. The row ``*`` holds all
-    documents together. It serves documents of no language, and of any beyond
-    the ``most`` languages with most text."""
+    documents together, for the figures of documents without a language."""
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(ANY)).alias("lang"),
                        F.col(text).cast("string").alias("text")).where("text is not null")
     classes = len(CLASSES) + 1
     counts = (rows.select("lang", F.explode(words_of(F.lower("text"))).alias("word")).groupBy("lang", "word")
               .agg(F.count("*").alias("n")).persist())
-    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(most))
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
     sums = (rows.select("lang", class_counts(F.col("text")).alias("c")).groupBy("lang")
-            .agg(F.array(*(F.sum(F.get("c", F.lit(k))) for k in range(classes))).alias("c")).join(totals, "lang").persist())
-    words = counts.join(totals, "lang").where(F.col("n") * 1000 >= F.col("total")).drop("total")  # 1000 words a language at most
+            .agg(F.array(*(F.sum(F.get("c", F.lit(k))) for k in range(classes))).alias("c")).join(totals, "lang", "left").withColumn("total", F.coalesce("total", F.lit(1))).persist())
 
     def reference(sums: DataFrame, words: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-        common = (words.withColumn("rank", rank).where(F.col("rank") <= COMMON).groupBy("lang")
+        common = (top_k_per_group(words, ["lang"], [F.desc("n"), "word"], COMMON, ["word"]).groupBy("lang")
                   .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top")))
         share = F.transform("top", lambda t: t["n"] / F.col("total"))
         rest = F.greatest(1 - F.aggregate(share, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
         size = F.greatest(F.aggregate("c", F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
-        return sums.join(common, "lang").select("lang", F.col("top.word").alias("common"), F.concat(share, F.array(rest)).alias(
+        both = sums.join(common, "lang", "left")
+        both = both.withColumn("top", F.coalesce("top", F.array().cast(common.schema["top"].dataType)))
+        return both.select("lang", F.col("top.word").alias("common"), F.concat(share, F.array(rest)).alias(
             "word_shares"), F.transform("c", lambda n: n / size).alias("class_shares"))
 
     every = sums.agg(F.lit(ANY).alias("lang"), F.array(*(F.coalesce(F.sum(F.get("c", F.lit(k))), F.lit(0.0)) for k in range(classes))).alias("c"),
                      F.coalesce(F.sum("total"), F.lit(1)).alias("total"))
-    all_words = words.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(ANY).alias("lang"), "word", "n")
-    return reference(sums.where(F.col("lang") != ANY), words.where(F.col("lang") != ANY)).union(reference(every, all_words))
+    all_words = counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(ANY).alias("lang"), "word", "n")
+    return reference(sums.where(F.col("lang") != ANY), counts.where(F.col("lang") != ANY)).union(reference(every, all_words))
 
 
 def assess(docs: DataFrame, references: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -115,9 +115,9 @@ def assess(docs: DataFrame, references: DataFrame, key: str = "doc_id", text: st
     ``n_repeat_words``, ``base_failed`` (under 10 words, or over a fifth of them
     repeated), ``kept``, ``class_distance`` and ``word_distance``. A document
     fails the method if one of its distances is above its limit; below
-    ``least_chars`` or ``least_words`` that distance is not judged. A null text
-    has no words and fails. Repeated rows are judged alike."""
-    refs = F.broadcast(references.withColumnRenamed("lang", "_lang"))  # one row a language, 201 at most
+    ``least_chars`` or ``least_words`` that distance is not judged, nor is any without a
+    reference of the document's own language. A null text has no words and fails. Repeated rows are judged alike."""
+    refs = F.broadcast(references.withColumnRenamed("lang", "_lang"))  # one row a language
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit(ANY)).alias("lang"))
     known = F.broadcast(references.select(F.col("lang").alias("_known")))
@@ -132,7 +132,7 @@ def assess(docs: DataFrame, references: DataFrame, key: str = "doc_id", text: st
         return F.struct(F.size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"), distance(counts, F.col("word_shares")).alias("word_distance"))
 
     found = rows.select(
-        "key", let(words_of(F.col("text")), of_words).alias("w"), F.length("text").alias("n_chars"),
+        "key", (F.col("_own") != ANY).alias("judged"), let(words_of(F.col("text")), of_words).alias("w"), F.length("text").alias("n_chars"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         let(class_counts(F.col("text")), lambda c: F.struct(
             F.get(c, F.lit(CLASSES.index(SYMBOLS))).alias("n_symbols"),
@@ -143,5 +143,5 @@ def assess(docs: DataFrame, references: DataFrame, key: str = "doc_id", text: st
     return found.select(
         F.col("key").alias(key), *(F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
             "w.n_words", "c.word_chars", "c.n_symbols", "n_dup_lines", "w.n_repeat_words")),
-        failed.alias("base_failed"), (~failed & ~F.coalesce(strays, F.lit(False))).alias("kept"),
+        failed.alias("base_failed"), (~failed & ~F.coalesce(F.col("judged") & strays, F.lit(False))).alias("kept"),
         "c.class_distance", "w.word_distance")

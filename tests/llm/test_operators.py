@@ -207,3 +207,14 @@ def test_opaque_credentials_of_two_owners_are_live(spark):
     got = {r.doc_id: [(s.value, s.owners, s.live) for s in r.secrets] for r in secrets.scan(docs).collect()}
     assert got == {0: [(two, 2, True)], 1: [(two, 2, True)], 2: []}
     assert {r.text for r in secrets.redact(docs).collect()} == {f"use {three} or <secret>", f"use {three}"}
+
+
+def test_languages_without_common_words_have_a_reference(spark):
+    # Made-up clauses without white space: no word makes up a thousandth of the language.
+    clause = lambda i: "".join(chr(0x4E00 + (i * 7919 + j * 104729) % 5000) for j in range(9))
+    rows = [(i, " ".join(clause(50 * i + j) for j in range(50)), "zh" if i < 30 else None) for i in range(31)]
+    rows += [(100 + i, PROSE, "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality.language_references(docs)
+    assert {r.lang: len(r.common) for r in references.collect()} == {"zh": 25, "en": 25, "*": 25}
+    assert all(r.kept for r in quality.assess(docs, references).where("doc_id < 100").collect())
