@@ -1,7 +1,8 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
 Every language has a Bloom filter of its frequent n-grams, and all filters share
-one table: slot i holds a bit mask of the languages whose filter has bit i set.
+one table: slot i holds a bit mask of the languages whose filter has bit i set, in as
+many 64-bit numbers as there are languages for.
 The AND of an n-gram's slots therefore names all languages that contain it at
 once. A text is counted per language, each count is corrected for the filter's
 rate of false positives, and the largest one decides.
@@ -16,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.tables import bounded_sample
 from staylens.llm.words import ALPHANUMERIC, LOWER, mix, slices, text_bytes
 
 UNKNOWN = "und"
 GRAM = 4
-MOST_LANGUAGES = 64
+MASK = 64
 
 _LETTERS = ALPHANUMERIC.copy()
 _LETTERS[48:58] = False
@@ -59,16 +59,16 @@ class LanguageFilters:
     common: int
 
     def contained(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the mask of the languages whose filter contains it."""
-        one, two = _slots(grams, len(self.slots))
-        return self.slots[one] & self.slots[two]
+        """For each n-gram, the masks of the languages whose filter contains it; a row for every 64 languages."""
+        one, two = _slots(grams, self.slots.shape[1])
+        return self.slots[:, one] & self.slots[:, two]
 
     def decide(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row the best language's index and the share of n-grams it explains."""
         masks, sizes = self.contained(grams), np.diff(bounds)
         shares = np.zeros((len(self.languages), len(sizes)))
         for k in range(len(self.languages)):
-            counts = np.concatenate(([0], np.cumsum((masks >> np.uint64(k)) & np.uint64(1), dtype=np.int64)))
+            counts = np.concatenate(([0], np.cumsum((masks[k // MASK] >> np.uint64(k % MASK)) & np.uint64(1), dtype=np.int64)))
             found = (counts[bounds[1:]] - counts[bounds[:-1]]) / np.maximum(sizes, 1)
             shares[k] = np.clip((found - self.false_rate[k]) / (1 - self.false_rate[k]), 0, 1)
         shares[self.common] += 1e-12
@@ -82,14 +82,16 @@ def _slots(grams: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_filters(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  most_rows: int = 40_000, least_share: float = 2e-5, slots: int = 1 << 20) -> LanguageFilters:
-    """Fit the filters on at most about ``most_rows`` labelled documents.
+                  most_rows: int = 40_000, own_rows: int = 1000, least_share: float = 2e-5, slots: int = 1 << 20) -> LanguageFilters:
+    """Fit the filters on about ``most_rows`` labelled documents.
+
+    They are chosen by a hash of the key. A language with few documents among them
+    gets about ``own_rows`` of its own, or all it has, so every language is learned.
 
     A language's filter holds the n-grams that make up at least ``least_share``
     of its text, so mislabelled documents and stray foreign words do not fill
     it. Rows without a text or language are left out. Without any labelled row
-    there is no language to predict, which is an error. Beyond 64 languages the
-    ones with most text are kept, a mask being 64 bits wide."""
+    there is no language to predict, which is an error."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
                            F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
 
@@ -103,24 +105,29 @@ def learn_filters(labelled: DataFrame, key: str = "doc_id", text: str = "text",
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(
                         grams.astype(np.int64)), pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
-    grams = (bounded_sample(rows, "key", most_rows).mapInArrow(count, "lang string, gram long, n long")
+    held = rows.groupBy("lang").agg(F.count("*").alias("held"))
+    total = held.agg(F.sum("held")).first()[0] or 1
+    chance = F.greatest(F.lit(most_rows / total), own_rows / F.col("held"))
+    sample = (rows.join(F.broadcast(held), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < chance * (1 << 30))
+              .select("key", "text", "lang"))
+    grams = (sample.mapInArrow(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
-    sizes = [(r.lang, r.n) for r in grams.groupBy("lang").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()]
+    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    sizes = [(r.lang, r.total) for r in totals.orderBy(F.desc("total"), "lang").collect()]
     if not sizes:
         grams.unpersist()
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(name for name, _ in sizes)
-    least = F.create_map(*[x for name, n in sizes for x in (F.lit(name), F.lit(max(1.0, least_share * n)))])
     # At least a share of 1 / least_share n-grams per language can remain, whatever the corpus.
-    frequent = grams.where(F.col("lang").isin(languages)).where(F.col("n") >= least[F.col("lang")])
-    table = np.zeros(slots, np.uint64)
-    found = frequent.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()
-    grams.unpersist()
-    for row in found:
+    frequent = grams.join(F.broadcast(totals), "lang").where(F.col("n") >= least_share * F.col("total"))
+    table = np.zeros((-(-len(languages) // MASK), slots), np.uint64)
+    places = {name: k for k, name in enumerate(languages)}
+    for row in frequent.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toLocalIterator():
+        k = places[row.lang]
         for at in _slots(np.array(row.grams, np.uint64), slots):
-            table[at] |= np.uint64(1 << languages.index(row.lang))
-    fill = np.array([np.count_nonzero(table & np.uint64(1 << k)) / slots for k in range(len(languages))])
+            table[k // MASK, at] |= np.uint64(1 << k % MASK)
+    grams.unpersist()
+    fill = np.array([np.count_nonzero(table[k // MASK] & np.uint64(1 << k % MASK)) / slots for k in range(len(languages))])
     return LanguageFilters(languages, table, fill ** 2, languages.index(sizes[0][0]))
 
 

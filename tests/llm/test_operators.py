@@ -218,3 +218,14 @@ def test_languages_without_common_words_have_a_reference(spark):
     references = quality.language_references(docs)
     assert {r.lang: len(r.common) for r in references.collect()} == {"zh": 25, "en": 25, "*": 25}
     assert all(r.kept for r in quality.assess(docs, references).where("doc_id < 100").collect())
+
+
+def test_more_languages_than_a_mask_has_bits(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(150):
+        own = ["".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(20)]
+        rows.append((i, " ".join(own * 3), f"l{i}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language_id.learn_filters(docs, most_rows=10)
+    assert all(r.lang_pred == r.lang and r.score > 0.9 for r in language_id.identify(docs, filters).collect())
