@@ -229,3 +229,21 @@ def test_more_languages_than_a_mask_has_bits(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     filters = language_id.learn_filters(docs, most_rows=10)
     assert all(r.lang_pred == r.lang and r.score > 0.9 for r in language_id.identify(docs, filters).collect())
+
+
+def test_pairs_among_many_texts_on_one_template_meet(spark):
+    rng, base = np.random.default_rng(9), [f"t{i}" for i in range(200)]
+
+    def edited(words, n, mark):
+        own = list(words)
+        for at in rng.choice(40, n, replace=False) * 5:
+            own[at] = mark
+        return own
+
+    rows = []
+    for i in range(390):
+        own = edited(base, 5, f"n{i}")
+        rows += [own, edited(own, 2, f"m{i}")] if i < 10 else [own]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in similarity_join.similar_documents(docs).collect()}
+    assert all(got[i] == got[i + 1] for i in range(0, 20, 2))
