@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    context_mixing, decontamination, language_id, packing, piece_codec, quality, secrets, similarity_join, surrogates)
+    context_mixing, decontamination, importance, language_id, packing, piece_codec, quality, secrets, similarity_join, surrogates,
+    vector_codes, vector_links)
 from staylens.llm.tables import bucket, read
 
 
@@ -80,3 +81,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, packed into rows of 2048."""
     return packing.pack(read(spark, root, "documents"), packing.rank_file())
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code and error, with a digest of the codebooks."""
+    coded, books = vector_codes.compress(read(spark, root, "embeddings"))
+    numbers = ",".join(map(str, books.entries.ravel().tolist()))
+    return coded.select("vec_id", F.array_join(F.transform("codes", lambda c: F.format_string("%02x", c)), "").alias("code"),
+                        "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every embedding under links of cosine 0.9 or more."""
+    return vector_links.link(read(spark, root, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The weight of every document, and the rank of the 5 % drawn as most like the benchmark."""
+    return importance.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))

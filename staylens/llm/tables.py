@@ -36,3 +36,15 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     if n <= most:
         return df
     return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int(most / n * (1 << 30)))
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to a table with one row per key and ``n``, the number of rows with that key.
+
+    Keys without a total drop out. One key may hold most rows: those that hold a
+    thousandth of all or more, at most a thousand keys, are broadcast, and only the
+    others are shuffled. Both tables are read several times, so keep them before."""
+    least = (totals.agg(F.sum("n")).first()[0] or 0) / 1000
+    frequent = F.broadcast(totals.where(F.col("n") >= least))
+    others = rows.join(frequent.select(key), key, "left_anti").join(totals.where(F.col("n") < least), key)
+    return rows.join(frequent, key).unionByName(others)
