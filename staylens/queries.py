@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.plans import cleaning as C
 from staylens.plans import investment as I
 from staylens.plans import market as M
+from staylens.plans import neighbours as N
 from staylens.plans import text as X
 from staylens.plans import profiling as R
 from staylens.plans import pricing as G
@@ -464,6 +465,10 @@ def price_permutation_importance(spark, root):
     return G.permutation_importance(G.PriceModels(_pricing_split(spark, root)))
 
 
+def room_type_knn(spark, root):
+    return N.room_type_knn(_pricing_split(spark, root).persist())
+
+
 def price_linear_model(spark, root):
     return G.price_linear_model(_pricing(spark, root))
 
