@@ -18,6 +18,7 @@ from staylens.plans import investment as I
 from staylens.plans import market as M
 from staylens.plans import text as X
 from staylens.sources import tables as T
+from staylens.sources.market_files import read_market_files
 
 
 def _write(df: DataFrame, root: str, name: str, partition_by: str | None = "city") -> DataFrame:
@@ -63,6 +64,27 @@ def cleaning_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def market_files_cleaning_run(spark: SparkSession, folder: str, markets: DataFrame, out: str) -> DataFrame:
+    """Clean the scrape files of all known markets, and write one table of each kind.
+
+    ``folder`` holds ``<table>_<market>.csv`` files; ``markets`` names the known markets
+    (city, city_slug). Lines with too many fields are skipped. Every file is parsed once,
+    into a staged table that the counts and the cleaners read. Returns per table and
+    market: rows_read, lines_skipped, columns_dropped and rows_clean. A rerun replaces
+    the tables."""
+    cities = {row.city_slug: row.city for row in markets.select("city", "city_slug").collect()}
+    counted = []
+    for table, clean, multi_line in [(T.LISTINGS, C.clean_listings, True), (T.CALENDAR, C.clean_calendar, False), (T.REVIEWS, C.clean_reviews, True)]:
+        found = read_market_files(spark, folder, table, cities, multi_line)
+        staged = _write(found.rows, out, f"_staging/{table}")
+        cleaned = _write(clean(staged.where("not skipped").drop("skipped")), out, table)
+        read = {r.city: r for r in staged.groupBy("city").agg(F.count_if(~F.col("skipped")).alias("kept"), F.count_if("skipped").alias("skipped")).collect()}
+        kept = {r.city: r["count"] for r in cleaned.groupBy("city").count().collect()}
+        counted += [(table, city, read[city].kept if city in read else 0, read[city].skipped if city in read else 0,
+                     found.dropped.get(city, 0), kept.get(city, 0)) for city in cities.values()]
+    return spark.createDataFrame(counted, "table_name string, city string, rows_read bigint, lines_skipped bigint, columns_dropped bigint, rows_clean bigint")
+
+
 def market_analysis_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Market ranking, comparison, concentration, saturation and seasonality
     tables, written; returns one summary row per market."""

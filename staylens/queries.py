@@ -8,6 +8,8 @@ sub-plans, and Spark's exchange reuse removes repeated scans within a plan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import cleaning as C
@@ -20,7 +22,7 @@ from staylens.plans import pricing as G
 from staylens.plans import segmentation as S
 from staylens.plans import experience as E
 from staylens import jobs as J
-from staylens.session import ensure_checkpoint_dir, scratch_path as _scratch
+from staylens.session import checkpoint_root, ensure_checkpoint_dir, scratch_path as _scratch
 from staylens.sources import csv as V
 from staylens.sources import html as H
 from staylens.streaming import calendar as ST
@@ -33,6 +35,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _scratch(spark, name)
 
 
+def output_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of one job's outputs for one folder of tables: a rerun finds and replaces them."""
+    ensure_checkpoint_dir(spark)
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 # --------------------------------------------------------------------------- shared inputs
 
 def listings_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -589,16 +597,16 @@ def calendar_stream_rollup(spark, root):
 
 
 def cleaning_run(spark, root):
-    return J.cleaning_run(spark, root, scratch_path(spark, "cleaning_run"))
+    return J.cleaning_run(spark, root, output_path(spark, root, "cleaning_run"))
 
 
 def market_analysis_run(spark, root):
-    return J.market_analysis_run(spark, root, scratch_path(spark, "market_analysis_run"))
+    return J.market_analysis_run(spark, root, output_path(spark, root, "market_analysis_run"))
 
 
 def text_mining_run(spark, root):
-    return J.text_mining_run(spark, root, scratch_path(spark, "text_mining_run"))
+    return J.text_mining_run(spark, root, output_path(spark, root, "text_mining_run"))
 
 
 def investment_decision_run(spark, root):
-    return J.investment_decision_run(spark, root, scratch_path(spark, "investment_decision_run"))
+    return J.investment_decision_run(spark, root, output_path(spark, root, "investment_decision_run"))
