@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans import cleaning as C
+from staylens.plans import closures as B
+from staylens.plans import history as H
 from staylens.plans import investment as I
 from staylens.plans import market as M
 from staylens.plans import text as X
 from staylens.sources import tables as T
 from staylens.sources.market_files import read_market_files
+from staylens.sources.versioned import VersionedTable
 
 
 def _write(df: DataFrame, root: str, name: str, partition_by: str | None = "city") -> DataFrame:
@@ -85,6 +88,21 @@ def market_files_cleaning_run(spark: SparkSession, folder: str, markets: DataFra
     return spark.createDataFrame(counted, "table_name string, city string, rows_read bigint, lines_skipped bigint, columns_dropped bigint, rows_clean bigint")
 
 
+def scrape_refresh_run(table: VersionedTable, scrape: DataFrame, markets: DataFrame) -> DataFrame:
+    """Load a raw scrape into a standing table of listing versions.
+
+    The first scrape starts the table. Readers see the table as it was until the load is
+    complete, and a load that stopped can simply run again."""
+    new, standing = H.scraped_versions(scrape), table.read()
+    return table.replace(new if standing is None else H.load_scrape(standing, new, markets))
+
+
+def host_block_run(calendar: DataFrame, out: str) -> DataFrame:
+    """Write every run of closed or open nights of a clean calendar, and return the occupancy
+    of each listing without host blocks."""
+    return B.adjusted_occupancy(_write(B.night_runs(calendar), out, "night_runs"))
+
+
 def market_analysis_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Market ranking, comparison, concentration, saturation and seasonality
     tables, written; returns one summary row per market."""

@@ -27,6 +27,7 @@ from staylens.sources import csv as V
 from staylens.sources import html as H
 from staylens.streaming import calendar as ST
 from staylens.sources import tables as T
+from staylens.sources.versioned import VersionedTable
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -600,6 +601,18 @@ def cleaning_run(spark, root):
     return J.cleaning_run(spark, root, output_path(spark, root, "cleaning_run"))
 
 
+def scrape_refresh_run(spark, root):
+    """Start a version table from the earlier scrape and load the newer one into it."""
+    table = VersionedTable(spark, scratch_path(spark, "listing_versions"))
+    markets = T.market_facts(spark, root)
+    J.scrape_refresh_run(table, T.earlier_listings(spark, root), markets)
+    return J.scrape_refresh_run(table, T.raw_listings(spark, root), markets)
+
+
+def host_block_adjusted_occupancy(spark, root):
+    return J.host_block_run(calendar_clean(spark, root), output_path(spark, root, "host_blocks"))
+
+
 def market_analysis_run(spark, root):
     return J.market_analysis_run(spark, root, output_path(spark, root, "market_analysis_run"))
 
