@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import parse as P
+from staylens.operators.percentiles import exact_percentiles
 from staylens.operators.ranking import top_k_per_group
 from staylens.functions.numeric import clip
 
@@ -323,10 +324,10 @@ def calendar_cleaning_audit(tagged: DataFrame, occupancy: DataFrame) -> DataFram
         F.count_if(kept & ~F.col("available")).alias("unavailable_rows"),
         F.count_distinct(F.when(kept, F.col("listing_id"))).alias("listings"),
     )
-    occ = occupancy.groupBy(F.col("city").alias("_oc")).agg(
-        F.avg("occupancy_rate_proxy").alias("mean_occupancy"),
-        F.median("est_annual_revenue_proxy").alias("median_revenue"),
-    )
+    rates = occupancy.select("city", "occupancy_rate_proxy", "est_annual_revenue_proxy")
+    middle = exact_percentiles(rates, ["city"], {"est_annual_revenue_proxy": [0.5]}).toDF("_mc", "_median")
+    occ = rates.groupBy(F.col("city").alias("_oc")).agg(F.avg("occupancy_rate_proxy").alias("mean_occupancy"))
+    occ = occ.join(middle, F.col("_oc") == F.col("_mc"), "left").select("_oc", "mean_occupancy", F.col("_median")[0].alias("median_revenue"))
     return counts.join(occ, counts.city == occ._oc, "left").drop("_oc")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from staylens.functions import parse as P
 from staylens.functions.numeric import average_rank, minmax_scaled, pearson, round_even
+from staylens.operators.percentiles import exact_percentiles
+from staylens.session import stored
 
 # Markets of the study, and their pivot-column slugs.
 MARKETS = ["Hawaii", "Los Angeles", "Nashville", "New York", "San Francisco"]
@@ -29,22 +31,24 @@ def revenue_rows(master: DataFrame) -> DataFrame:
     return master.withColumn("revenue", rev).where(F.col("revenue").isNotNull())
 
 
+def _stored_revenue(master: DataFrame) -> DataFrame:
+    return stored(revenue_rows(master).select("city", "price", "occupancy_rate_proxy", "revenue"))
+
+
 def risk_adjusted_revenue(master: DataFrame) -> DataFrame:
     """Per market revenue level and spread, with ratio ranks.
 
     Statistics are rounded to 2 decimals (half to even) first; the IQR and the
     two ratios are computed from the rounded values, then ranked descending.
     """
-    rows = revenue_rows(master)
+    rows = _stored_revenue(master)
+    ranked = exact_percentiles(rows, ["city"], {"price": [0.5], "occupancy_rate_proxy": [0.5], "revenue": [0.5, 0.1, 0.25, 0.75, 0.9]})
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_listings"),
-        F.median("price").alias("median_price"),
-        F.median("occupancy_rate_proxy").alias("median_occupancy"),
         F.avg("revenue").alias("revenue_mean"),
-        F.median("revenue").alias("revenue_median"),
         F.stddev_samp("revenue").alias("revenue_std"),
-        percentiles("revenue", [0.1, 0.25, 0.75, 0.9]).alias("_q"),
-    )
+    ).join(ranked.select("city", F.col("price")[0].alias("median_price"), F.col("occupancy_rate_proxy")[0].alias("median_occupancy"),
+                         F.col("revenue")[0].alias("revenue_median"), F.slice("revenue", 2, 4).alias("_q")), "city")
     r2 = {c: round_even(c, 2) for c in ["median_price", "median_occupancy", "revenue_mean",
                                          "revenue_median", "revenue_std"]}
     out = agg.select(
@@ -64,17 +68,15 @@ def risk_adjusted_revenue(master: DataFrame) -> DataFrame:
 
 def market_comparison(master: DataFrame) -> DataFrame:
     """Per market price, occupancy and revenue levels, ranked on each mean."""
-    rows = revenue_rows(master)
+    rows = _stored_revenue(master)
+    ranked = exact_percentiles(rows, ["city"], {"price": [0.25, 0.75, 0.5], "occupancy_rate_proxy": [0.5], "revenue": [0.5]})
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("price").alias("price_mean"),
-        F.median("price").alias("price_median"),
-        percentiles("price", [0.25, 0.75]).alias("_pq"),
         F.avg("occupancy_rate_proxy").alias("occupancy_mean"),
-        F.median("occupancy_rate_proxy").alias("occupancy_median"),
         F.avg("revenue").alias("revenue_mean"),
-        F.median("revenue").alias("revenue_median"),
-    )
+    ).join(ranked.select("city", F.col("price").alias("_pq"), F.col("price")[2].alias("price_median"),
+                         F.col("occupancy_rate_proxy")[0].alias("occupancy_median"), F.col("revenue")[0].alias("revenue_median")), "city")
     out = agg.select(
         "city", F.col("listings").cast("bigint").alias("listings"),
         round_even("price_mean", 2).alias("price_mean"),
@@ -275,8 +277,8 @@ def price_histogram(listings: DataFrame, bins: int = 30, lo: float = 0.0, hi: fl
 
 def revenue_box_stats(master: DataFrame) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per market."""
-    rows = revenue_rows(master)
-    q = rows.groupBy(F.col("city").alias("_qc")).agg(percentiles("revenue", [0.25, 0.5, 0.75]).alias("_q"))
+    rows = _stored_revenue(master)
+    q = exact_percentiles(rows, ["city"], {"revenue": [0.25, 0.5, 0.75]}).toDF("_qc", "_q")
     q = q.select("_qc", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     # One row per market: a dimension-sized side, safe to broadcast.
     j = rows.join(F.broadcast(q), rows.city == q._qc)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import parse as P
 from staylens.functions.numeric import pearson
+from staylens.operators.percentiles import exact_percentiles
 from staylens.operators.ranking import top_k_per_group
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -96,6 +97,7 @@ def listing_null_profile(raw: DataFrame, market_threshold: float = 1.0,
         (is_all & (pct >= overall_threshold)).alias("flag_overall"))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
 DATE_SUFFIXES = ("_date", "_scraped", "_since", "_review")
 
 
@@ -103,7 +105,7 @@ def listing_typed_profile(raw: DataFrame, date_share: float = 0.95, numeric_shar
     """Classify each raw column as date, numeric or text and summarise it.
 
     Kinds come from one pass of parse counts; the summaries from a second
-    pass with one exact percentile aggregate per numeric column."""
+    pass, with exact quartiles of the numeric columns."""
     spark = raw.sparkSession
     cols = raw.columns
 
@@ -130,15 +132,17 @@ def listing_typed_profile(raw: DataFrame, date_share: float = 0.95, numeric_shar
             kinds[c] = "numeric"
         else:
             kinds[c] = "text"
-    qs = F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])
+    numeric = {f"q_{i}": as_number(c).alias(f"q_{i}") for i, c in enumerate(cols) if kinds[c] == "numeric"}
     exprs = [F.count(F.col(c)).alias(f"nn_{i}") for i, c in enumerate(cols)]
     for i, c in enumerate(cols):
         if kinds[c] == "numeric":
-            exprs += [F.min(as_number(c)).alias(f"min_{i}"), F.max(as_number(c)).alias(f"max_{i}"),
-                      F.percentile(as_number(c), qs).alias(f"q_{i}")]
+            exprs += [F.min(as_number(c)).alias(f"min_{i}"), F.max(as_number(c)).alias(f"max_{i}")]
         elif kinds[c] == "date":
             exprs += [F.min(as_day(c)).alias(f"mind_{i}"), F.max(as_day(c)).alias(f"maxd_{i}")]
     stats = raw.agg(*exprs)
+    if numeric:
+        # One row on either side.
+        stats = stats.join(exact_percentiles(raw.select(*numeric.values()), [], {q: QUARTILES for q in numeric}), how="left")
     rows_out = []
     for i, c in enumerate(cols):
         k = kinds[c]
@@ -165,9 +169,8 @@ def listing_outlier_rates(raw: DataFrame, k: int = 20, fence: float = 1.5, min_v
                           exclude=ID_COLUMNS) -> DataFrame:
     """Numeric columns ranked by the share of rows outside the IQR fences."""
     cols = [c for c, t in raw.dtypes if _is_numeric(t) and c not in exclude]
-    qs = F.array(F.lit(0.25), F.lit(0.75))
-    bounds = raw.agg(*[F.percentile(F.col(c).cast("double"), qs).alias(f"q_{i}") for i, c in enumerate(cols)],
-                     *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)])
+    quartiles = exact_percentiles(raw, [], {c: [0.25, 0.75] for c in cols}).toDF(*[f"q_{i}" for i in range(len(cols))])
+    bounds = quartiles.join(raw.agg(*[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)]))
     flagged = raw.crossJoin(F.broadcast(bounds))
     exprs = []
     for i, c in enumerate(cols):
@@ -252,14 +255,13 @@ def occupancy_proxy_mismatch(master: DataFrame, tolerance: float = 0.01) -> Data
 def listing_summary_statistics(listings: DataFrame, exclude=("id", "host_id")) -> DataFrame:
     """Count, missing, mean, sample std, min, quartiles and max per numeric column."""
     cols = [c for c, t in listings.dtypes if _is_numeric(t) and c not in exclude]
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    quartiles = exact_percentiles(listings, [], {c: QUARTILES for c in cols}).toDF(*[f"q_{i}" for i in range(len(cols))])
     exprs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
         exprs += [F.count(v).alias(f"n_{i}"), F.count_if(v.isNull()).alias(f"m_{i}"), F.avg(v).alias(f"a_{i}"),
-                  F.stddev_samp(v).alias(f"s_{i}"), F.min(v).alias(f"lo_{i}"),
-                  F.percentile(v, qs).alias(f"q_{i}"), F.max(v).alias(f"hi_{i}")]
-    agg = listings.agg(*exprs)
+                  F.stddev_samp(v).alias(f"s_{i}"), F.min(v).alias(f"lo_{i}"), F.max(v).alias(f"hi_{i}")]
+    agg = listings.agg(*exprs).join(quartiles, how="left")
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("count"), F.col(f"m_{i}").alias("missing"),
                      F.col(f"a_{i}").alias("mean"),
                      F.when(F.col(f"n_{i}") >= 2, F.col(f"s_{i}")).alias("std"), F.col(f"lo_{i}").alias("min"),

@@ -22,7 +22,7 @@ from staylens.plans import pricing as G
 from staylens.plans import segmentation as S
 from staylens.plans import experience as E
 from staylens import jobs as J
-from staylens.session import checkpoint_root, ensure_checkpoint_dir, scratch_path as _scratch
+from staylens.session import checkpoint_root, ensure_checkpoint_dir, scratch_path as _scratch, stored
 from staylens.sources import csv as V
 from staylens.sources import html as H
 from staylens.streaming import calendar as ST
@@ -85,7 +85,7 @@ def clean_calendar(spark, root):
 
 
 def calendar_cleaning_audit(spark, root):
-    tagged = C.calendar_tagged(T.raw_calendar(spark, root))
+    tagged = stored(C.calendar_tagged(T.raw_calendar(spark, root)))
     occ = C.occupancy_rollup(C.clean_calendar_from_tagged(tagged), T.raw_listings(spark, root))
     return C.calendar_cleaning_audit(tagged, occ)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "staylens",
@@ -36,13 +37,16 @@ def build_session(master: str | None = None, app_name: str = "staylens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. It must be set on a
-    cluster (a machine-local folder would not survive executor loss); tests
-    set their own before calling.
+    Reads ``spark.checkpoint.dir`` from the session. It must be set on a cluster, where a
+    machine-local folder would not survive the loss of an executor. A session that runs on
+    this machine alone gets a temporary folder if it names none.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path
@@ -61,6 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of a costly plan, written once to shared storage for steps that read them several times."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can address a local path."""
     if path.startswith("file:"):
