@@ -10,11 +10,13 @@ recompute only the current stage.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans import cleaning as C
 from staylens.plans import closures as B
+from staylens.plans import expected_price as E
 from staylens.plans import history as H
 from staylens.plans import investment as I
 from staylens.plans import market as M
@@ -103,6 +105,22 @@ def host_block_run(calendar: DataFrame, out: str) -> DataFrame:
     return B.adjusted_occupancy(_write(B.night_runs(calendar), out, "night_runs"))
 
 
+def price_boosting_run(data: DataFrame, out: str) -> DataFrame:
+    """Fit boosted price trees until they stop improving, and return the error of every round.
+
+    Writes the model of the best round and its metrics on the test rows."""
+    rounds, model = E.boost_prices(data)
+    model.write().overwrite().save(f"{out}/model")
+    _write(E.held_out_metrics(model, data), out, "test_metrics", None)
+    return data.sparkSession.createDataFrame(rounds, "round int, train_rmse double, validation_rmse double, chosen boolean")
+
+
+def price_benchmark_run(data: DataFrame, listings: DataFrame, out: str) -> DataFrame:
+    """Fit and save a price model, then compare all listings' prices with what the saved model expects."""
+    E.fit_expected_price(data).write().overwrite().save(f"{out}/model")
+    return E.price_gaps(PipelineModel.load(f"{out}/model"), listings)
+
+
 def market_analysis_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Market ranking, comparison, concentration, saturation and seasonality
     tables, written; returns one summary row per market."""

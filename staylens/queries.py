@@ -478,6 +478,16 @@ def room_type_knn(spark, root):
     return N.room_type_knn(_pricing_split(spark, root).persist())
 
 
+def price_boosting_rounds(spark, root):
+    return J.price_boosting_run(stored(_pricing_split(spark, root)), output_path(spark, root, "price_boosting"))
+
+
+def listing_price_benchmark(spark, root):
+    """Expected prices of all scraped listings, also of those that no price model is fitted on."""
+    listings = G.pricing_features(C.apply_fill_policy(C.parsed_listings(T.raw_listings(spark, root))))
+    return J.price_benchmark_run(stored(_pricing_split(spark, root)), listings, output_path(spark, root, "price_benchmark"))
+
+
 def price_linear_model(spark, root):
     return G.price_linear_model(_pricing(spark, root))
 
