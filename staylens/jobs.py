@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staylens.plans import cleaning as C
 from staylens.plans import closures as B
 from staylens.plans import expected_price as E
+from staylens.plans import experience as G
 from staylens.plans import history as H
 from staylens.plans import investment as I
 from staylens.plans import market as M
@@ -121,6 +122,17 @@ def price_benchmark_run(data: DataFrame, listings: DataFrame, out: str) -> DataF
     return E.price_gaps(PipelineModel.load(f"{out}/model"), listings)
 
 
+def review_classifier_run(reviews: DataFrame, listings: DataFrame, out: str) -> DataFrame:
+    """Tell reviews of top-rated listings by their words; returns a prediction for every test review.
+
+    Writes the 15 terms that speak most for each class, and accuracy and AUC on the test reviews."""
+    model = G.ReviewBayes(reviews, listings)
+    found = _write(model.predictions(), out, "predictions", None)
+    _write(model.top_terms(), out, "top_terms", None)
+    _write(G.binary_scores(found), out, "test_metrics", None)
+    return found
+
+
 def market_analysis_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Market ranking, comparison, concentration, saturation and seasonality
     tables, written; returns one summary row per market."""

@@ -14,10 +14,14 @@ segments and its pairs) are the only ones broadcast or paired.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import clip, minmax_scaled
+from staylens.operators.ranking import global_ordinal
+from staylens.session import stored
 
 SEGMENT_KEYS = ["city", "neighbourhood", "neighbourhood_group", "property_type", "bedrooms"]
 
@@ -253,29 +257,36 @@ def revenue_scenarios(feasible: DataFrame, shortlist: DataFrame) -> DataFrame:
                     F.col("_r")[F.col("c.i")].alias("annual_revenue"))
 
 
+def median_ranks(n: int, replicates: int, random: np.random.Generator) -> np.ndarray:
+    """The two ranks around the median of ``n`` draws with replacement from ranks 1..n, for each replicate.
+
+    They come from the joint distribution of the middle order statistics, so no draw is
+    made for a single row. The ranks are equal when ``n`` is odd."""
+    middle = (n + 1) // 2
+    low = random.beta(middle, n - middle + 1, replicates)
+    high = low if n % 2 else 1 - (1 - low) * random.random(replicates) ** (1 / (n - middle))
+    return np.clip(np.ceil(np.stack((low, high), axis=1) * n), 1, n).astype(np.int64)
+
+
 def bootstrap_median(feasible: DataFrame, shortlist: DataFrame, replicates: int = 1000,
                      seed: int = 42) -> DataFrame:
     """Bootstrap interval of each segment's median revenue.
 
-    Each replicate draws n row numbers with replacement from a seeded hash, so
-    results do not depend on partitioning. Draws are counted per (segment,
-    replicate, row) and each replicate's median is a frequency-weighted exact
-    percentile. Work is n * replicates rows per segment, spread over tasks by
-    (segment, replicate).
-    """
-    m = _segment_members(feasible, shortlist)
-    w = Window.partitionBy("segment_rank").orderBy("annual_revenue", "id")
-    numbered = m.select("segment_rank", "id", "annual_revenue").withColumn("_row", F.row_number().over(w))
-    sizes = numbered.groupBy("segment_rank").agg(F.count(F.lit(1)).alias("n"))
-    reps = sizes.select("segment_rank", "n", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
-    reps = reps.repartition("segment_rank", "rep")
-    draws = reps.select("segment_rank", "rep", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("draw"))
-    draws = draws.select("segment_rank", "rep", (F.pmod(F.xxhash64(F.lit(seed), "segment_rank", "rep", "draw"),
-                                                        F.col("n")) + 1).alias("_row"))
-    counts = draws.groupBy("segment_rank", "rep", "_row").agg(F.count(F.lit(1)).alias("freq"))
-    vals = counts.join(numbered.select("segment_rank", "_row", "annual_revenue"), ["segment_rank", "_row"])
-    medians = vals.groupBy("segment_rank", "rep").agg(
-        F.percentile(F.col("annual_revenue"), F.lit(0.5), F.col("freq")).alias("median"))
+    Every replicate draws only the ranks of its median, so the work is one sort of the
+    listings and ``replicates`` rows per segment, however many listings a segment has."""
+    m = _segment_members(feasible, shortlist).where(F.col("annual_revenue").isNotNull())
+    numbered = stored(global_ordinal(m.select("segment_rank", "id", "annual_revenue"), ["segment_rank", "annual_revenue", "id"], out="_at"))
+    sizes = numbered.groupBy("segment_rank").agg(F.count("*").alias("n"), F.min("_at").alias("_first"))
+
+    def draw(frames):
+        for frame in frames:
+            for segment, n, first in frame.itertuples(index=False):
+                ranks = median_ranks(n, replicates, np.random.default_rng([seed, segment]))
+                yield pd.DataFrame({"segment_rank": segment, "rep": np.repeat(np.arange(replicates), 2), "_at": ranks.ravel() + first - 1})
+
+    # The shortlist is bounded by its k parameter, and so are the draws.
+    drawn = F.broadcast(sizes.mapInPandas(draw, "segment_rank long, rep long, _at long"))
+    medians = numbered.select("_at", "annual_revenue").join(drawn, "_at").groupBy("segment_rank", "rep").agg(F.avg("annual_revenue").alias("median"))
     stats = medians.groupBy("segment_rank").agg(
         F.avg("median").alias("boot_mean"), _q("median", [0.05, 0.95]).alias("_q"))
     out = stats.join(sizes, "segment_rank")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions import parse as P
 from staylens.functions.numeric import md5_rank_key
 from staylens.operators.ranking import global_ordinal, top_k_per_group
+from staylens.session import stored
 
 # Stop words removed from the bag-of-words vocabulary (English function words).
 BAG_STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "from", "has", "have",
@@ -229,24 +230,44 @@ def review_tfidf_top_terms(weights: DataFrame, numbered: DataFrame, k: int = 20)
 
 # --------------------------------------------------------------------------- term families
 
-# Inflection endings folded onto a shared stem, longest first: (ending, replacement, minimum stem length).
-STEM_RULES = [("ies", "y", 3), ("ied", "y", 3), ("ing", "", 3), ("edly", "", 3), ("ly", "", 4),
-              ("ed", "", 3), ("es", "", 4), ("s", "", 3)]
-
-
-def conflate(term: Column) -> Column:
-    """A light suffix-folding stem: strips one common inflection ending, then a
-    final e and a doubled consonant, so all forms meet ('place' and 'places',
-    'add' and 'added', 'stop' and 'stopped')."""
-    out = None
-    for ending, repl, min_stem in STEM_RULES:
-        cond = term.endswith(ending) & (F.length(term) - len(ending) >= min_stem)
-        if ending == "s":
-            cond = cond & ~term.endswith("ss") & ~term.endswith("us") & ~term.endswith("is")
-        stem = F.concat(term.substr(F.lit(1), F.length(term) - len(ending)), F.lit(repl))
-        out = F.when(cond, stem) if out is None else out.when(cond, stem)
-    folded = out.otherwise(term)
-    return F.regexp_replace(F.regexp_replace(folded, r"(?<=\w{3})e$", ""), r"([bdgmprt])\1$|(?<=\w{2})(n)n$", "$1$2")
+# Endings of inflected forms and what stands in their place in the plain form, most likely first.
+INFLECTIONS = [("ies", "y"), ("ies", "ie"), ("s", ""), ("es", ""), ("ied", "y"), ("ied", "ie"), ("ed", "e"), ("ed", ""), ("ing", "e"), ("ing", "")]
+DOUBLED = r"([bdgmnprt])\1$"
+# Words that only look like an inflected form of another word.
+PLAIN = ["news", "during", "morning"]
+
+
+def plain_forms(term: Column) -> Column:
+    """(order, base, bare) of each form a term may be inflected from, by its spelling alone.
+
+    ``bare`` marks a plain form with nothing but -ing put after it, as in staying and evening."""
+    forms = []
+    for order, (ending, put) in enumerate(INFLECTIONS):
+        base = F.concat(term.substr(F.lit(1), F.length(term) - len(ending)), F.lit(put))
+        fits = term.endswith(ending) & (F.length(base) >= 3) & ~term.rlike("(ss|us|is|eed)$") & ~term.isin(PLAIN)
+        if ending == "es":
+            fits = fits & base.rlike("(s|x|z|ch|sh|o)$")
+        forms.append(F.when(fits, F.struct(F.lit(order).alias("order"), base.alias("base"), F.lit((ending, put) == ("ing", "")).alias("bare"))))
+        if ending in ("ed", "ing") and not put:
+            forms.append(F.when(fits & base.rlike(DOUBLED), F.struct(F.lit(order + len(INFLECTIONS)).alias("order"), F.regexp_replace(
+                base, DOUBLED, "$1").alias("base"), F.lit(False).alias("bare"))))
+    return F.array_compact(F.array(*forms))
+
+
+def term_stems(terms: DataFrame) -> DataFrame:
+    """(term, stem) of every distinct term: the plain form it is inflected from, or itself.
+
+    A plain form counts only if it is among the terms too. One with a bare -ing also needs
+    another inflected form beside it, which parts evening from even but not staying from stay."""
+    own = terms.select("term").distinct()
+    known = own.select("term", F.explode(plain_forms(F.col("term"))).alias("form")).select("term", "form.*").join(
+        own.select(F.col("term").alias("base")), "base")
+    sure = known.where("not bare")
+    sure = sure.unionByName(known.where("bare").join(sure.select("base"), "base", "left_semi"))
+    first = sure.groupBy("term").agg(F.min(F.struct("order", "base"))["base"].alias("base"))
+    # The plain form may be inflected itself: meetings, meeting, meet.
+    again = first.select(F.col("term").alias("base"), F.col("base").alias("root"))
+    return own.join(first, "term", "left").join(again, "base", "left").select("term", F.coalesce("root", "base", "term").alias("stem"))
 
 
 def review_term_conflation(term_counts: DataFrame) -> DataFrame:
@@ -256,8 +277,8 @@ def review_term_conflation(term_counts: DataFrame) -> DataFrame:
     and the forms themselves (most frequent first; a family has few forms)."""
     corpus = term_counts.groupBy("term").agg(F.sum("count").alias("count"),
                                              F.count(F.lit(1)).alias("reviews"))
-    stemmed = corpus.where(~F.col("term").rlike("^[0-9]+$")).withColumn("stem", conflate(F.col("term")))
-    fam = stemmed.groupBy("stem").agg(
+    words = stored(corpus.where(~F.col("term").rlike("^[0-9]+$")))
+    fam = words.join(term_stems(words), "term").groupBy("stem").agg(
         F.sum("count").alias("count"), F.sum("reviews").alias("form_reviews"),
         F.count(F.lit(1)).alias("n_forms"),
         F.transform(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("_n"), F.col("term")))),

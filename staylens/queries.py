@@ -575,11 +575,11 @@ def superhost_neural_classifier(spark, root):
 
 
 def review_naive_bayes(spark, root):
-    return E.review_naive_bayes(reviews_clean(spark, root), listings_clean(spark, root))[0]
+    return J.review_classifier_run(reviews_clean(spark, root), listings_clean(spark, root), output_path(spark, root, "review_naive_bayes"))
 
 
 def review_naive_bayes_terms(spark, root):
-    return E.review_naive_bayes(reviews_clean(spark, root), listings_clean(spark, root))[1]
+    return E.ReviewBayes(reviews_clean(spark, root), listings_clean(spark, root)).top_terms()
 
 
 # --------------------------------------------------------------------------- pages, exports, streams and jobs

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.parse import clean_text
-from staylens.plans.text import conflate
+from staylens.plans.text import term_stems
 
 
 @pytest.mark.parametrize("raw, want", [
@@ -16,7 +16,15 @@ def test_clean_text_decodes_once_and_never_fails(spark, raw, want):
     assert df.select(clean_text(F.col("t"))).first()[0] == want
 
 
-@pytest.mark.parametrize("forms", ["place places", "house houses", "egg eggs", "love loved", "add added adding", "stop stopped", "run running"])
+@pytest.mark.parametrize("forms", ["place places", "house houses", "egg eggs", "love loved", "add added adding", "stop stopped", "run running",
+                                   "family families", "movie movies", "cookie cookies", "use used uses", "try tries tried", "stay stays staying",
+                                   "meet meets meeting meetings"])
 def test_forms_of_a_word_share_a_stem(spark, forms):
-    df = spark.createDataFrame([(w,) for w in forms.split()], "t string")
-    assert df.select(conflate(F.col("t"))).distinct().count() == 1
+    df = spark.createDataFrame([(w,) for w in forms.split()], "term string")
+    assert {r.stem for r in term_stems(df).collect()} == {forms.split()[0]}
+
+
+def test_other_words_stay_apart(spark):
+    words = "even evening not notes new news see seed glass glas"
+    df = spark.createDataFrame([(w,) for w in words.split()], "term string")
+    assert all(r.stem == r.term for r in term_stems(df).collect())
