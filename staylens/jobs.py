@@ -61,6 +61,9 @@ def cleaning_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     reviews = _write(C.clean_reviews_from_tagged(review_tags), out, "reviews")
     _write(C.review_cleaning_audit(review_tags), out, "audit_reviews", None)
 
+    # Both sides are checked before the write, which begins by removing the master table of the last run.
+    C.assert_unique(listings, "id", "listings")
+    C.assert_unique(occupancy, "listing_id", "occupancy")
     master = _write(C.build_master(listings, occupancy), out, "master")
     _write(C.validate_master(master), out, "master_validation", None)
 
