@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def find_spans(text: Column, kind: int, pattern: str, group: int = 0, least: int = 1) -> Column:
+def find_spans(text: Column, kind: int, pattern: str | Column, group: int = 0, least: int = 1) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, as an array of spans.
 
     Positions are code points and the end is exclusive. ``value`` is the given
@@ -23,7 +23,7 @@ def find_spans(text: Column, kind: int, pattern: str, group: int = 0, least: int
     afterwards, so they still use up their stretch of text. A null text has no
     spans. Positions follow from the lengths of the matches and of what lies
     between them."""
-    regex = F.lit(pattern)
+    regex = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def place(parts: Column) -> Column:
         start = F.struct(F.length(F.get(parts["between"], F.lit(0))).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
@@ -37,10 +37,10 @@ def find_spans(text: Column, kind: int, pattern: str, group: int = 0, least: int
 
         return F.aggregate(F.sequence(F.lit(0), F.size(parts["all"]) - 1), start, step, lambda seen: seen["found"])
 
-    parts = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, regex, F.lit(0)).alias("all"),
+    parts = F.struct(F.split(text, regex, -1).alias("between"), F.regexp_extract_all(text, regex, F.lit(0)).alias("all"),
                      F.regexp_extract_all(text, regex, F.lit(group)).alias("values"))
     found = F.filter(let(parts, place), lambda s: F.length(s["value"]) >= least)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.rlike(text, regex), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def in_order(spans: Column) -> Column:

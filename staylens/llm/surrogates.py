@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-E-mail addresses, phone, card and social-security numbers, IP addresses and
-titled names give way to invented ones. A surrogate follows from a secret key
+E-mail addresses, phone, card and social-security numbers, IP addresses and names
+give way to invented ones. A name counts if the text gives it with a title, and is
+then replaced wherever it stands in that text. A surrogate follows from a secret key
 and the entity, so one entity has one surrogate in the whole corpus, however it
 is written, and texts still tell the same story. All distinct entities are
 checked against each other and against their surrogates: no two share one, and
@@ -33,7 +34,8 @@ _NATIONAL = (r"(?<![0-9+])(?<![0-9][.,/-])(?:[2-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]
 
 #: Patterns and the group that is the entity. Where two overlap, the earlier kind wins.
 KINDS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", 0),
+    # One start for each run of characters and no repeated group, so long runs take linear time and no stack.
+    "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}", 0),
     "ip": (rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])", 0),
     "card": (r"(?<![0-9])[3-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", 0),
     "phone": (rf"{_NATIONAL}|"
@@ -57,9 +59,18 @@ def entities(text: Column) -> Column:
     for kind, (pattern, group) in enumerate(KINDS.values()):
         own = find_spans(text, kind, pattern, group)
         found = let(found, lambda seen: F.concat(seen, F.filter(own, lambda s: ~overlaps(s, seen))))
+    for kind in map(NAMES.index, ("woman", "man")):
+        found = let(found, lambda seen: F.concat(seen, F.filter(_named_again(text, kind, seen), lambda s: ~overlaps(s, seen))))
     return in_order(found)
 
 
+def _named_again(text: Column, kind: int, found: Column) -> Column:
+    """All mentions, with or without a title, of the names that a text gives its women or men."""
+    names = F.array_distinct(F.flatten(F.transform(F.filter(found, lambda s: s["kind"] == kind), lambda s: F.split(s["value"], " "))))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, find_spans(text, kind, pattern)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
