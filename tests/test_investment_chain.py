@@ -13,7 +13,7 @@ from staylens.plans.cleaning import DuplicateKeyError
 @pytest.fixture(scope="module")
 def frame():
     random = np.random.default_rng(3)
-    n = 400
+    n = 1200
     rows = pd.DataFrame({
         "id": np.arange(n), "city": random.choice(["Hawaii", "Nashville"], n, p=[0.7, 0.3]), "neighbourhood_cleansed": random.choice(["n1", "n2"], n),
         "neighbourhood_group_cleansed": "g", "property_type": random.choice(["Entire loft", "Entire condo", "Castle"], n, p=[0.6, 0.3, 0.1]),
