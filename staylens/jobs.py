@@ -21,6 +21,7 @@ from staylens.plans import experience as G
 from staylens.plans import history as H
 from staylens.plans import investment as I
 from staylens.plans import market as M
+from staylens.plans import profiling as R
 from staylens.plans import text as X
 from staylens.sources import tables as T
 from staylens.sources.market_files import read_market_files
@@ -109,6 +110,17 @@ def host_block_run(calendar: DataFrame, out: str) -> DataFrame:
     return B.adjusted_occupancy(_write(B.night_runs(calendar), out, "night_runs"))
 
 
+def outlier_removal_run(master: DataFrame, out: str) -> DataFrame:
+    """Listings of the master table without outliers in price, minimum stay and revenue.
+
+    Writes the limits, and the removed listings with every rule that removed them."""
+    revenue = (F.col("price") * 365 * F.col("occupancy_rate_proxy")).alias("revenue")
+    rated = _write(master.select("id", "city", "price", "minimum_nights", revenue), out, "_staging/rated", None)
+    marked = R.mark_outliers(rated, _write(R.outlier_limits(rated), out, "limits", None))
+    _write(marked.where("size(removed_by) > 0"), out, "removed", None)
+    return marked.where("size(removed_by) = 0").drop("removed_by")
+
+
 def price_boosting_run(data: DataFrame, out: str) -> DataFrame:
     """Fit boosted price trees until they stop improving, and return the error of every round.
 

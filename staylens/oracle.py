@@ -47,6 +47,9 @@ def oracle_queries() -> dict[str, str]:
         "signal_association": PS.SIGNAL_ASSOCIATION_SQL,
         "superhost_rule_metrics": PS.SUPERHOST_RULE_METRICS_SQL,
         "listing_correlations": PS.LISTING_CORRELATIONS_SQL,
+        "outlier_free_listings": PS.OUTLIER_FREE_LISTINGS_SQL,
+        "market_turnover": MS.MARKET_TURNOVER_SQL,
+        "review_based_occupancy": MS.REVIEW_BASED_OCCUPANCY_SQL,
     }
 
 

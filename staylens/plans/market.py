@@ -357,3 +357,52 @@ def review_yearly_index(reviews: DataFrame, base_year: int = 2019) -> DataFrame:
         "city", F.col("year").cast("int").alias("year"), F.col("count").cast("bigint").alias("count"),
         F.when(base > 0, 100.0 * F.col("count") / base).alias("index"),
         (F.col("year") == F.col("y1")).alias("is_latest"))
+
+
+# --------------------------------------------------------------------------- two scrapes
+
+def market_turnover(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per market, the listings that stayed, went and came between two raw scrapes, and the price change of those that stayed.
+
+    Listings match on id and city. Rows that repeat both are one listing, with its
+    highest price. The change is the median over listings with two different prices above 0."""
+    scrapes = [scrape.select("city", "id", F.lit(new).alias("new"), P.parse_listing_money(F.col("price")).alias("price"))
+               for scrape, new in ((before, False), (now, True))]
+    old, new = ~F.col("new"), F.col("new")
+    priced = (F.col("old_price") > 0) & (F.col("new_price") > 0) & (F.col("old_price") != F.col("new_price"))
+    listings = stored(scrapes[0].union(scrapes[1]).groupBy("city", "id").agg(
+        F.max(old).alias("was"), F.max(new).alias("is"), F.max(F.when(old, F.col("price"))).alias("old_price"),
+        F.max(F.when(new, F.col("price"))).alias("new_price")).select(
+        "city", "was", "is", F.when(priced, F.col("new_price") / F.col("old_price") - 1).alias("change")))
+    change = exact_percentiles(listings, ["city"], {"change": [0.5]}).select(F.col("city").alias("_city"), F.col("change")[0].alias("price_change"))
+    counts = listings.groupBy("city").agg(
+        F.count_if("was").alias("listings_before"), F.count_if("is").alias("listings_now"), F.count_if(F.col("was") & F.col("is")).alias("stayed"),
+        F.count_if(~F.col("is")).alias("gone"), F.count_if(~F.col("was")).alias("new"), F.count("change").alias("repriced"))
+    return counts.join(change, F.col("city").eqNullSafe(F.col("_city")), "left").select(
+        "city", "listings_before", "listings_now", "stayed", "gone", "new", F.try_divide("gone", "listings_before").alias("gone_share"),
+        F.try_divide("new", "listings_now").alias("new_share"), "repriced", "price_change")
+
+
+#: Nights that one review stands for: half of all guests write one, and they stay three nights.
+NIGHTS_PER_REVIEW = 6
+
+
+def review_based_occupancy(listings: DataFrame, reviews: DataFrame, nights_per_review: int = NIGHTS_PER_REVIEW) -> DataFrame:
+    """Occupancy of each listing as its reviews of the year before the scrape suggest, next to the calendar's.
+
+    A calendar cannot tell a booked night from one that the host has closed. A positive
+    gap hints at closed nights. ``listings`` are master rows with ``last_scraped``; without that
+    date all columns made from reviews are NULL. A listing's reviews are counted by date before
+    they move, so that a listing with a great many brings no more than its dates."""
+    dates = (reviews.where("listing_id is not null and date is not null").groupBy("listing_id", "date").agg(F.count("*").alias("n"))
+             .groupBy("listing_id").agg(F.collect_list(F.struct("date", "n")).alias("_dates")))
+    last = F.col("last_scraped")
+    within = F.filter("_dates", lambda d: (d["date"] > F.date_sub(last, 365)) & (d["date"] <= last))
+    counted = F.coalesce(F.aggregate(within, F.lit(0).cast("bigint"), lambda total, d: total + d["n"]), F.lit(0).cast("bigint"))
+    year = listings.join(dates, listings["id"] == dates["listing_id"], "left").select(
+        "id", "city", "price", F.col("occupancy_rate_proxy").alias("calendar_occupancy"), F.when(last.isNotNull(), counted).alias("reviews_year"))
+    nights = year.withColumn("review_nights", F.when(F.col("reviews_year").isNotNull(), F.least(F.col("reviews_year") * nights_per_review, F.lit(365))))
+    return nights.withColumn("review_occupancy", F.col("review_nights") / 365).select(
+        "id", "city", "reviews_year", F.col("review_nights").cast("bigint").alias("review_nights"), "review_occupancy",
+        (F.col("price") * F.col("review_nights")).alias("review_revenue"), "calendar_occupancy",
+        (F.col("calendar_occupancy") - F.col("review_occupancy")).alias("gap"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the market analyses."""
 
-from staylens.plans.cleaning_sql import CALENDAR_TAGGED_CTE, CLEAN_LISTINGS_CTE, CLEAN_REVIEWS_CTE, MASTER_WITH
+from staylens.plans.cleaning_sql import CALENDAR_TAGGED_CTE, CLEAN_LISTINGS_CTE, CLEAN_REVIEWS_CTE, MASTER_WITH, _money
 
 
 def _avg_rank(col: str) -> str:
@@ -99,3 +99,27 @@ SELECT city, count(*) AS listings_reviewed,
   CAST(trunc(quantile_cont(n, 0.95)) AS BIGINT) AS p95, CAST(trunc(quantile_cont(n, 0.99)) AS BIGINT) AS p99,
   max(n) AS max, CAST(sum(n_year) AS BIGINT) AS reviews_2024, sum(n_year) / count(*) AS per_listing_2024
 FROM per GROUP BY city"""
+
+MARKET_TURNOVER_SQL = f"""
+WITH b AS (SELECT city, id, max({_money('price')}) AS p FROM earlier_listings GROUP BY city, id),
+n AS (SELECT city, id, max({_money('price')}) AS p FROM rental_listings GROUP BY city, id),
+j AS (SELECT coalesce(b.city, n.city) AS city, b.id IS NOT NULL AS was, n.id IS NOT NULL AS now,
+        CASE WHEN b.p > 0 AND n.p > 0 AND b.p <> n.p THEN n.p / b.p - 1 END AS change
+      FROM b FULL JOIN n ON b.id = n.id AND b.city = n.city)
+SELECT city, count_if(was)::BIGINT AS listings_before, count_if(now)::BIGINT AS listings_now, count_if(was AND now)::BIGINT AS stayed,
+  count_if(NOT now)::BIGINT AS gone, count_if(NOT was)::BIGINT AS new,
+  count_if(NOT now) / nullif(count_if(was), 0) AS gone_share, count_if(NOT was) / nullif(count_if(now), 0) AS new_share,
+  count(change) AS repriced, quantile_cont(change, 0.5) AS price_change
+FROM j GROUP BY city"""
+
+REVIEW_BASED_OCCUPANCY_SQL = MASTER_WITH + "," + CLEAN_REVIEWS_CTE + """,
+scraped AS (SELECT m.id, m.city, m.price, m.occupancy_rate_proxy, l.last_scraped FROM master m JOIN clean_listings l ON m.id = l.id),
+counted AS (
+  SELECT s.*, CASE WHEN last_scraped IS NOT NULL THEN (
+    SELECT count(*) FROM clean_reviews r
+    WHERE r.listing_id = s.id AND r.date BETWEEN s.last_scraped - 364 AND s.last_scraped) END AS reviews_year
+  FROM scraped s),
+nights AS (SELECT *, CASE WHEN reviews_year IS NOT NULL THEN least(6 * reviews_year, 365) END AS review_nights FROM counted)
+SELECT id, city, reviews_year, review_nights, review_nights / 365 AS review_occupancy, price * review_nights AS review_revenue,
+  occupancy_rate_proxy AS calendar_occupancy, occupancy_rate_proxy - review_nights / 365 AS gap
+FROM nights"""

@@ -316,6 +316,31 @@ def listing_price_iqr_caps(listings: DataFrame, columns=("price", "minimum_night
                     F.coalesce((v < lo) | (v > hi), F.lit(False)).alias("was_capped"))
 
 
+def outlier_limits(listings: DataFrame, fence: float = 1.5, revenue_quantile: float = 0.99) -> DataFrame:
+    """(column_name, lower_limit, upper_limit) beyond which a listing is an outlier; NULL stands for no limit.
+
+    Price and minimum nights have fences around their quartiles, revenue has a highest
+    quantile. All listings count together. They are read twice, so store them before."""
+    wanted = {"price": [0.25, 0.75], "minimum_nights": [0.25, 0.75], "revenue": [revenue_quantile]}
+    at = exact_percentiles(listings, [], wanted)
+    limits = [F.struct(F.lit(c).alias("column_name"), (F.col(c)[0] - fence * (F.col(c)[1] - F.col(c)[0])).alias("lower_limit"),
+                       (F.col(c)[1] + fence * (F.col(c)[1] - F.col(c)[0])).alias("upper_limit")) for c in ("price", "minimum_nights")]
+    top = F.struct(F.lit("revenue").alias("column_name"), F.lit(None).cast("double").alias("lower_limit"), F.col("revenue")[0].alias("upper_limit"))
+    return at.select(F.explode(F.array(*limits, top)).alias("_l")).select("_l.*")
+
+
+def mark_outliers(listings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Listings with ``removed_by``, the names of all columns whose limits they break.
+
+    A value equal to a limit breaks none, and neither does a NULL."""
+    columns = ["price", "minimum_nights", "revenue"]
+    one_row = limits.agg(*[F.first(F.when(F.col("column_name") == c, F.struct("lower_limit", "upper_limit")), ignorenulls=True).alias(f"_{c}")
+                           for c in columns])
+    broken = [F.when(F.coalesce(F.col(c) < F.col(f"_{c}.lower_limit"), F.lit(False)) | (F.col(c) > F.col(f"_{c}.upper_limit")), F.lit(c))
+              for c in columns]
+    return listings.join(F.broadcast(one_row)).select(*listings.columns, F.array_compact(F.array(*broken)).alias("removed_by"))
+
+
 CORRELATION_MEASURES = ["price", "accommodates", "bedrooms", "bathrooms", "beds", "review_scores_rating",
                         "reviews_per_month", "number_of_reviews", "availability_365", "occupancy_rate_proxy"]
 

@@ -127,3 +127,12 @@ def _pair(a: str, b: str) -> str:
 
 LISTING_CORRELATIONS_SQL = MASTER_WITH + "\n" + " UNION ALL ".join(
     _pair(a, b) for a in CORRELATION_MEASURES for b in CORRELATION_MEASURES if a != b)
+
+OUTLIER_FREE_LISTINGS_SQL = MASTER_WITH + """,
+rated AS (SELECT id, city, price, minimum_nights, price * 365 * occupancy_rate_proxy AS revenue FROM master),
+q AS (SELECT quantile_cont(price, 0.25) AS p1, quantile_cont(price, 0.75) AS p3, quantile_cont(minimum_nights::DOUBLE, 0.25) AS n1,
+             quantile_cont(minimum_nights::DOUBLE, 0.75) AS n3, quantile_cont(revenue, 0.99) AS top FROM rated)
+SELECT id, city, price, minimum_nights, revenue FROM rated, q
+WHERE coalesce(price BETWEEN p1 - 1.5 * (p3 - p1) AND p3 + 1.5 * (p3 - p1), TRUE)
+  AND coalesce(minimum_nights BETWEEN n1 - 1.5 * (n3 - n1) AND n3 + 1.5 * (n3 - n1), TRUE)
+  AND coalesce(revenue <= top, TRUE)"""

@@ -623,6 +623,18 @@ def host_block_adjusted_occupancy(spark, root):
     return J.host_block_run(calendar_clean(spark, root), output_path(spark, root, "host_blocks"))
 
 
+def outlier_free_listings(spark, root):
+    return J.outlier_removal_run(master(spark, root), output_path(spark, root, "outliers"))
+
+
+def market_turnover(spark, root):
+    return M.market_turnover(T.earlier_listings(spark, root), T.raw_listings(spark, root))
+
+
+def review_based_occupancy(spark, root):
+    return M.review_based_occupancy(master_wide(spark, root), reviews_clean(spark, root))
+
+
 def market_analysis_run(spark, root):
     return J.market_analysis_run(spark, root, output_path(spark, root, "market_analysis_run"))
 
