@@ -1,8 +1,10 @@
 """N-gram Jaccard join: documents whose five-word shingles overlap by 0.8 or more.
 
-Candidates come from MinHash signatures: documents meet under a node when they share
-a prefix of their signature in one of several trees. The prefix is as long as it may
-be for a pair at the threshold to meet in some tree with the wanted probability.
+Candidates come from a forest of MinHash signatures. In each of its trees a document has
+a key of several levels, so that sorted keys form a trie: documents that share a prefix
+lie under one node. Prefixes start one level too long for the wanted recall. Tree by tree
+they are then shortened, first where the corpus gains the fewest pairs to compare, until a
+pair at the threshold meets in some tree with the wanted probability.
 
 All members of a node are compared with each other, exactly. Large nodes are dealt
 into blocks, and each pair of blocks is a piece of work of its own. Pairs are never
@@ -20,27 +22,36 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.tables import keep
+from staylens.llm.components import components
+from staylens.llm.tables import join_totals, keep
 from staylens.llm.words import ALPHANUMERIC, Words, find_words, mix, row_sums, slices, text_bytes
 
 SHINGLE = 5
 THRESHOLD = 0.8
 TREES = 16
-LONGEST = 8
-RECALL = 0.999
+LEVELS = 6
+LEVEL_BITS = 10  # a key holds its tree's number in 4 bits, and 6 levels
+RECALL = 0.9995
 BLOCK = 2048
 _COLUMNS = 4096
 
 
-def shortest_prefix(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> int:
-    """The longest prefix at which a pair at the threshold still meets often enough."""
-    for length in range(LONGEST, 1, -1):
-        if 1 - (1 - threshold ** length) ** trees >= recall:
-            return length
-    return 1
+def recall_at(length: int, shortened: int, threshold: float = THRESHOLD) -> float:
+    """How likely a pair at the threshold meets if ``shortened`` trees have prefixes one level shorter than ``length``."""
+    return 1 - (1 - threshold ** length) ** (TREES - shortened) * (1 - threshold ** (length - 1)) ** shortened
+
+
+def first_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """The longest prefix that reaches the wanted recall once all trees are shortened by one level."""
+    return next((length for length in range(LEVELS, 2, -1) if recall_at(length, TREES, threshold) >= recall), 2)
+
+
+def prefix(key: Column, length: int) -> Column:
+    """The node at a level of the trie, on the way to a key."""
+    return key.bitwiseAND(F.lit(-1 << LEVEL_BITS * (LEVELS - length)))
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,20 +73,23 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(rows, np.arange(len(sizes) + 1))
 
 
-def tree_nodes(codes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """For each row with shingles, its node in every tree."""
+def tree_keys(codes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """For each row with shingles, the first ``length`` levels of its key in every tree.
+
+    A level is a few bits of the least hash among the row's shingles."""
     starts = bounds[:-1][np.diff(bounds) > 0]
     low = codes.astype(np.uint32)
-    nodes = np.zeros((len(starts), TREES), np.uint64)
-    keys = mix(np.arange(2 * TREES * LONGEST, dtype=np.uint64) + np.uint64(1)).astype(np.uint32).reshape(2, TREES, LONGEST)
+    found = np.zeros((len(starts), TREES), np.uint64)
+    seeds = mix(np.arange(2 * TREES * LEVELS, dtype=np.uint64) + np.uint64(1)).astype(np.uint32).reshape(2, TREES, LEVELS)
     with np.errstate(over="ignore"):
         for tree in range(TREES if len(starts) else 0):
-            nodes[:, tree] = tree + 1
-            for depth in range(length):
-                hashed = (low ^ keys[1, tree, depth]) * (keys[0, tree, depth] | np.uint32(1))
+            found[:, tree] = tree << LEVEL_BITS * LEVELS
+            for level in range(length):
+                hashed = (low ^ seeds[1, tree, level]) * (seeds[0, tree, level] | np.uint32(1))
                 hashed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-                nodes[:, tree] = mix(nodes[:, tree] + np.minimum.reduceat(hashed, starts).astype(np.uint64) + np.uint64(depth))
-    return nodes
+                least = mix(np.minimum.reduceat(hashed, starts).astype(np.uint64)) >> np.uint64(64 - LEVEL_BITS)
+                found[:, tree] |= least << np.uint64(LEVEL_BITS * (LEVELS - 1 - level))
+    return found
 
 
 @dataclass
@@ -155,24 +169,31 @@ def compare(node: int, sides: list[pa.StructArray], threshold: float) -> Iterato
         yield side[0].take(pa.array(at)), own[0].take(pa.array(first[at])), n[at]
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """(key, class_id) of every linked document; the id is the group's least key.
-
-    Every round merges each group with its least neighbour, which at least halves
-    the number of groups that still have links to others."""
-    edges = keep(links.select("a", "b"), "links")
-    both = edges.union(edges.select("b", "a"))
-    labels = both.select(F.col("a").alias("key")).distinct().withColumn("class_id", F.col("key"))
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
-        least = keep(both.groupBy(F.col("a").alias("own")).agg(F.min("b").alias("other"))
-                     .select("own", F.least("own", "other").alias("root")), "roots")
-        labels = keep(labels.join(least, labels["class_id"] == least["own"], "left")
-                      .select("key", F.coalesce("root", "class_id").alias("class_id")), "labels")
-        edges = keep(edges.join(least.select(F.col("own").alias("a"), F.col("root").alias("x")), "a")
-                     .join(least.select(F.col("own").alias("b"), F.col("root").alias("y")), "b")
-                     .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
-    return labels
+def shared_nodes(placed: DataFrame, length: int, threshold: float, recall: float) -> tuple[DataFrame, Column]:
+    """Shorten the prefixes of the forest until it reaches the wanted recall.
+
+    ``placed`` has a row for each document (key) and tree, with the document's node of ``length``
+    levels. Returns (node, size) of all nodes where documents meet, of those with the same
+    members only one; and the node of a row of ``placed``. Below a node one level up there are at
+    most 1,024 others, however many documents it has."""
+    members = [F.bit_xor(F.xxhash64("key", F.lit(k))).alias(f"same_{k}") for k in range(2)]
+    leaves = placed.groupBy("tree", "leaf").agg(F.count("*").alias("size"), *members)
+    tries = keep(leaves.groupBy("tree", prefix(F.col("leaf"), length - 1).alias("node")).agg(
+        F.sum("size").alias("size"), *[F.bit_xor(f"same_{k}").alias(f"same_{k}") for k in range(2)],
+        F.collect_list(F.struct(F.col("leaf").alias("node"), "size", "same_0", "same_1")).alias("below")).where("size > 1"), "tries")
+    pairs = F.col("size").cast("double") * (F.col("size") - 1)
+    longer = F.aggregate("below", F.lit(0.0), lambda total, leaf: total + leaf["size"].cast("double") * (leaf["size"] - 1))
+    gained = {r.tree: r.gained for r in tries.groupBy("tree").agg(F.sum(pairs - longer).alias("gained")).collect()}
+    shortened: list[int] = []
+    for tree in sorted(range(TREES), key=lambda t: gained.get(t, 0.0)):
+        if recall_at(length, len(shortened), threshold) >= recall:
+            break
+        shortened.append(tree)
+    short = F.col("tree").isin(shortened)
+    met = tries.where(short).select("node", "size", "same_0", "same_1").union(
+        tries.where(~short).select(F.explode("below").alias("leaf")).select("leaf.*").where("size > 1"))
+    nodes = met.groupBy("size", "same_0", "same_1").agg(F.min("node").alias("node")).select("node", "size")
+    return nodes, F.when(short, prefix(F.col("leaf"), length - 1)).otherwise(F.col("leaf"))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
@@ -184,7 +205,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     number of other documents that match it directly; ``n_copies``, how many
     documents have the same shingles, itself included. A document without words
     is a class of its own. Words are lower-cased runs of letters and digits."""
-    length = shortest_prefix(threshold, recall=recall)
+    length = first_length(threshold, recall)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
 
@@ -193,13 +214,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for part in slices(batch, "text"):
                 codes, bounds = shingle_sets(find_words(*text_bytes(part.column(1)), ALPHANUMERIC))
                 filled = np.diff(bounds) > 0
-                nodes = tree_nodes(codes, bounds, length)
+                keys = tree_keys(codes, bounds, length)
                 with np.errstate(over="ignore"):
                     sums = [row_sums(x.view(np.int64), bounds)[filled] for x in (codes, mix(codes))]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * nodes.shape[1]),
-                                                 pa.array(nodes.ravel().view(np.int64)))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * TREES),
+                                                 pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(filled)), *map(pa.array, sums), lists],
-                                                 ["key", "one", "two", "nodes"])
+                                                 ["key", "one", "two", "leaves"])
 
     def collect(batches):
         for batch in batches:
@@ -215,16 +236,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 for found in compare(node, [side["members"].values for side in sides], threshold):
                     yield pa.RecordBatch.from_arrays([*found[:2], pa.array(found[2], pa.int64())], ["a", "b", "n"])
 
-    signed = keep(texts.mapInArrow(sign, f"key {kind}, one long, two long, nodes array<long>").dropDuplicates(["key"]), "signatures")
-    copies = signed.groupBy("one", "two").agg(F.min("key").alias("rep"), F.count("*").alias("n_copies"))
-    members = keep(signed.select("key", "one", "two").join(copies, ["one", "two"]).select("key", "rep", "n_copies"), "copies")
-
-    # Whoever shares no node has no candidates and leaves here. Of nodes with the same members one stays.
-    placed = signed.join(members.where("key = rep").select("key", "n_copies"), "key").select("key", "n_copies", F.explode("nodes").alias("node"))
-    same = [F.bit_xor(F.xxhash64("key", F.lit(k))).alias(f"same_{k}") for k in range(2)]
-    nodes = (placed.groupBy("node").agg(F.count("*").alias("size"), *same).where("size > 1")
-             .groupBy("size", "same_0", "same_1").agg(F.min("node").alias("node")).select("node", "size"))
-    met = keep(placed.join(nodes, "node").groupBy("key", "n_copies").agg(F.collect_list(F.struct("node", "size")).alias("places")), "places")
+    signed = texts.mapInArrow(sign, f"key {kind}, one long, two long, leaves array<long>").dropDuplicates(["key"])
+    signed = keep(signed.select("key", F.struct("one", "two").alias("same"), "leaves"), "signatures")
+    copies = keep(signed.groupBy("same").agg(F.min("key").alias("rep"), F.count("*").alias("n")), "copies")
+    members = keep(join_totals(signed.select("key", "same"), copies, "same").select("key", "rep", F.col("n").alias("n_copies")), "copies")
+
+    # Whoever shares no node has no candidates and leaves here.
+    placed = signed.join(members.where("key = rep").select("key", "n_copies"), "key").select(
+        "key", "n_copies", F.posexplode("leaves").alias("tree", "leaf"))
+    nodes, node = shared_nodes(placed, length, threshold, recall)
+    met = keep(placed.select("key", "n_copies", node.alias("node")).join(nodes, "node").groupBy("key", "n_copies")
+               .agg(F.collect_list(F.struct("node", "size")).alias("places")), "places")
     # Half of each hash is enough to compare two sets: they hold far fewer shingles than it has values.
     sets = (texts.join(met.select("key"), "key", "left_semi").dropDuplicates(["key"])
             .mapInArrow(collect, f"key {kind}, shingles array<int>").withColumn("shingles", F.array_distinct("shingles")))
@@ -240,7 +262,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .agg(F.collect_list(F.struct("block", "members")).alias("sides")).where("low = high or size(sides) = 2").select("node", "sides"))
     found = keep(small.union(large).mapInArrow(match, f"a {kind}, b {kind}, n long"), "matches")
 
-    labels = _components(found.where("a <> b").select("a", "b").distinct())
+    labels = components(found.select("a", "b")).toDF("key", "class_id")
     partners = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("others"))
     classes = labels.withColumnRenamed("key", "rep").join(partners, "rep", "left")
     known = members.join(classes, "rep", "left").select(

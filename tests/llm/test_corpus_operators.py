@@ -247,3 +247,26 @@ def test_pairs_among_many_texts_on_one_template_meet(spark):
     docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in similarity_join.similar_documents(docs).collect()}
     assert all(got[i] == got[i + 1] for i in range(0, 20, 2))
+
+
+def test_trees_with_few_pairs_to_gain_are_shortened_first(spark):
+    length = similarity_join.first_length()
+    needed = next(k for k in range(similarity_join.TREES) if similarity_join.recall_at(length, k) >= similarity_join.RECALL)
+    assert 0 < needed < similarity_join.TREES - 3
+    # Six documents lie side by side under one node of the first three trees, and far apart in all others.
+    step = 1 << similarity_join.LEVEL_BITS * (similarity_join.LEVELS - length)
+    far = step << 2 * similarity_join.LEVEL_BITS
+    rows = [(i, t, (t << 60) - (1 << 64 if t > 7 else 0) + i * (step if t < 3 else far)) for i in range(6) for t in range(similarity_join.TREES)]
+    placed = spark.createDataFrame(rows, "key long, tree int, leaf long")
+    nodes, _ = similarity_join.shared_nodes(placed, length, similarity_join.THRESHOLD, similarity_join.RECALL)
+    assert nodes.isEmpty()
+    nodes, node = similarity_join.shared_nodes(placed, length, similarity_join.THRESHOLD, similarity_join.recall_at(length, 14))
+    assert [r["size"] for r in nodes.collect()] == [6]  # two trees with the same members, one of which stays
+    assert placed.join(nodes, node == nodes["node"]).count() == 6
+
+
+def test_a_long_chain_of_similar_texts_is_one_class(spark):
+    steps = [(i, " ".join(f"c{j}" for j in range(4 * i, 4 * i + 120))) for i in range(300)]
+    got = similarity_join.similar_documents(spark.createDataFrame(steps, "doc_id long, text string"), recall=1 - 1e-9).collect()
+    # Texts up to three steps apart overlap by 0.8 or more.
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, 0, min(i, 3) + min(299 - i, 3)) for i in range(300)}
