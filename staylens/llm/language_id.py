@@ -91,7 +91,7 @@ def learn_filters(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     A language's filter holds the n-grams that make up at least ``least_share``
     of its text, so mislabelled documents and stray foreign words do not fill
     it. Rows without a text or language are left out. Without any labelled row
-    there is no language to predict, which is an error."""
+    no language is known, and every text will be ``und``."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
                            F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
 
@@ -114,9 +114,7 @@ def learn_filters(labelled: DataFrame, key: str = "doc_id", text: str = "text",
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     sizes = [(r.lang, r.total) for r in totals.orderBy(F.desc("total"), "lang").collect()]
-    if not sizes:
-        grams.unpersist()
-        raise ValueError("no labelled text to learn languages from")
+    sizes = sizes or [(UNKNOWN, 0)]
     languages = sorted(name for name, _ in sizes)
     # At least a share of 1 / least_share n-grams per language can remain, whatever the corpus.
     frequent = grams.join(F.broadcast(totals), "lang").where(F.col("n") >= least_share * F.col("total"))
@@ -151,10 +149,10 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
         for batch in batches:
             for part in slices(batch, text):
                 best, score = known.decide(*_grams(*text_bytes(part.column(names.index(text)))))
-                letters = np.asarray(part.column(len(names)).to_pylist(), bool)
+                found = np.where(np.asarray(part.column(len(names)).to_pylist(), bool), labels[best], UNKNOWN)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(np.where(letters, labels[best], UNKNOWN), pa.string()),
-                     pa.array(np.where(letters, score, 0.0))], [*names, "lang_pred", "score"])
+                    [*part.columns[:-1], pa.array(found, pa.string()),
+                     pa.array(np.where(found == UNKNOWN, 0.0, score))], [*names, "lang_pred", "score"])
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return docs.withColumn("_has_letter", has_letter).mapInArrow(predict, schema)

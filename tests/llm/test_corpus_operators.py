@@ -89,8 +89,9 @@ def test_languages(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(docs, filters).collect()}
     assert got[1][0] == "en" and got[8][0] == "de" and got[3] == got[4] == got[6] == ("und", 0.0)
     assert all(0 <= score <= 1 for _, score in got.values())
-    with pytest.raises(ValueError):
-        language_id.learn_filters(docs.where("lang is null"))
+    nothing = language_id.learn_filters(docs.where("lang is null"))
+    assert {(r.lang_pred, r.score) for r in language_id.identify(docs, nothing).collect()} == {("und", 0.0)}
+    assert language_id.identify(docs.where("false"), language_id.learn_filters(docs.where("false"))).isEmpty()
 
 
 def test_scores_match_the_plain_baseline(docs):
