@@ -18,8 +18,12 @@ LEAST_SCORE = 0.2
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and texts that no learned language explains."""
+    """Drop texts without letters and texts that no learned language explains.
+
+    If no document has a language, none can be told from the others, and all stay."""
     filters = language_id.learn_filters(docs.where(bucket(F.col("doc_id"), 3) != 1))
+    if filters.languages == [language_id.UNKNOWN]:
+        return docs
     found = language_id.identify(docs, filters)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
