@@ -81,11 +81,12 @@ def listing_review_documents(reviews: DataFrame, known_listings: DataFrame) -> D
 
 
 def listing_term_counts(term_counts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Review term counts summed per listing, for listings that have a document."""
-    docs = documents.select("listing_id", F.col("city").alias("_dcity"))
-    return (term_counts.join(docs, "listing_id", "inner")
-            .groupBy("listing_id", "term").agg(F.first("_dcity").alias("city"),
-                                               F.sum("count").alias("count")))
+    """Review term counts summed per listing, for listings that have a document.
+
+    The join names its method: terms look as small as the compressed reviews they come
+    from, and Spark would otherwise send all of them to every executor."""
+    summed = term_counts.groupBy("listing_id", "term").agg(F.sum("count").alias("count"))
+    return summed.join(documents.select("listing_id", "city").hint("merge"), "listing_id").select("listing_id", "term", "city", "count")
 
 
 def _sublinear_tfidf(counts: DataFrame, doc: str, n_docs: DataFrame, vocab: DataFrame) -> DataFrame:
