@@ -123,7 +123,8 @@ def peer_deviation_terms(tfidf: DataFrame, documents: DataFrame, k: int = 15) ->
     stats = per_term.join(city_docs, "city").select(
         "city", "term", (F.col("_s") / F.col("_n")).alias("city_mean_tfidf"),
         F.greatest(F.col("_ss") / F.col("_n") - (F.col("_s") / F.col("_n")) ** 2, F.lit(1e-12)).alias("_var"))
-    z = tfidf.join(stats, ["city", "term"]).withColumn(
+    # The means are bounded by the vocabulary of each market; the weights grow with the reviews.
+    z = tfidf.join(F.broadcast(stats), ["city", "term"]).withColumn(
         "z_vs_city_mean", (F.col("tfidf") - F.col("city_mean_tfidf")) / (F.sqrt("_var") + F.lit(1e-9)))
     w = Window.partitionBy("listing_id").orderBy(F.col("z_vs_city_mean").desc(), F.col("term"))
     ranked = z.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
