@@ -208,11 +208,14 @@ def review_ngrams(numbered: DataFrame, stop_words=None) -> DataFrame:
 def review_tfidf(numbered: DataFrame, max_terms: int = 500, stop_words=None) -> DataFrame:
     """Raw-count TF-IDF of review uni- and bi-grams over the ``max_terms`` most
     frequent terms, L2-normalised per review; rows with weight > 0."""
-    grams = review_ngrams(numbered, stop_words)
-    counts = grams.groupBy("doc_no", "id", "term").agg(F.count(F.lit(1)).alias("count"))
+    # Only terms of the vocabulary are counted review by review. Reviews move once, before
+    # they are taken apart, so that each task counts its own.
+    totals = review_ngrams(numbered, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("_total"))
+    frequent = stored(totals.orderBy(F.col("_total").desc(), F.col("term")).limit(max_terms).select("term"))
+    grams = review_ngrams(numbered.repartition("doc_no"), stop_words).join(F.broadcast(frequent), "term")
+    counts = stored(grams.groupBy("doc_no", "id", "term").agg(F.count(F.lit(1)).alias("count")))
     n_docs = numbered.agg(F.count(F.lit(1)).alias("_N"))
-    stats = counts.groupBy("term").agg(F.sum("count").alias("_total"), F.count(F.lit(1)).alias("df"))
-    vocab = stats.orderBy(F.col("_total").desc(), F.col("term")).limit(max_terms).select("term", "df")
+    vocab = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     kept = counts.join(F.broadcast(vocab), "term").crossJoin(F.broadcast(n_docs))
     raw = F.col("count") * (F.log((1 + F.col("_N")) / (1 + F.col("df"))) + 1)
     w = Window.partitionBy("doc_no")
