@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.tables import bounded_sample, keep
+from staylens.llm.tables import keep
 from staylens.llm.words import LOWER, NOT_SPACE, find_words, mix, row_sums, slices, text_bytes
 
 ORDERS = (3, 5, 0)  # bytes of context; 0: the word so far
@@ -189,23 +189,22 @@ def learn_tables(train: DataFrame, text: str = "text") -> list[np.ndarray]:
     return np.split(odds, len(ORDERS))
 
 
-def learn_weights(train: DataFrame, shared, key: str, text: str = "text", most_rows: int = 2000) -> np.ndarray:
-    """First weights of the mixer, fitted on at most about ``most_rows`` training texts."""
+def learn_weights(train: DataFrame, shared, text: str = "text") -> np.ndarray:
+    """First weights of the mixer, fitted on all training texts."""
     first = np.full((len(ORDERS), 8), 1.4 / len(ORDERS))
 
     def fit(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                symbols, offsets = with_ends(*text_bytes(part.column(1)))
+                symbols, offsets = with_ends(*text_bytes(part.column(0)))
                 weights = code_lengths(symbols, offsets, shared.value, first)[1]
                 yield pa.RecordBatch.from_arrays([pa.array([len(symbols)], pa.int64()), pa.array(
                     [weights.ravel().astype(float).tolist()], pa.list_(pa.float64()))], ["n", "weights"])
 
-    sample = bounded_sample(train.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")), "key", most_rows)
-    fits = sample.mapInArrow(fit, "n long, weights array<double>").collect()  # one row for each MB of the sample
-    if not fits:
-        return first
-    return np.average([r.weights for r in fits], axis=0, weights=[r.n for r in fits]).reshape(first.shape)
+    fits = train.select(F.col(text).cast("string").alias("text")).mapInArrow(fit, "n long, weights array<double>")
+    means = fits.select("n", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(
+        (F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).orderBy("at").collect()  # a row for each weight
+    return np.array([r.weight for r in means]).reshape(first.shape) if means else first
 
 
 def token_counts(train: DataFrame, text: str = "text") -> DataFrame:
@@ -238,7 +237,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     train = rows.where(~F.col("held_out"))
     shared = spark.sparkContext.broadcast(learn_tables(train))
-    weights = learn_weights(train, shared, "key")
+    weights = learn_weights(train, shared)
     counts = keep(token_counts(train), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spread = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))

@@ -1,4 +1,4 @@
-"""Tables of text corpora, tables kept between stages and bounded samples."""
+"""Tables of text corpora and tables kept between stages."""
 
 from __future__ import annotations
 
@@ -28,16 +28,6 @@ def bucket(key: Column, n: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % n
 
 
-def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, chosen by a hash of the key.
-
-    The choice depends on keys alone, not on partitions or row order."""
-    n = df.count()
-    if n <= most:
-        return df
-    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int(most / n * (1 << 30)))
-
-
 def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Join rows to a table with one row per key and ``n``, the number of rows with that key.
 

@@ -271,3 +271,15 @@ def test_a_long_chain_of_similar_texts_is_one_class(spark):
     got = similarity_join.similar_documents(spark.createDataFrame(steps, "doc_id long, text string"), recall=1 - 1e-9).collect()
     # Texts up to three steps apart overlap by 0.8 or more.
     assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, 0, min(i, 3) + min(299 - i, 3)) for i in range(300)}
+
+
+def test_first_weights_come_from_all_training_texts(spark):
+    """Made-up texts of equal length, so that the mean over all of them does not depend on how they are dealt."""
+    rng = np.random.default_rng(4)
+    texts = ["".join(t) for t in rng.choice(list("abcde "), (3000, 20))]
+    tables = [rng.integers(-60, 60, 16 << context_mixing.TABLE_BITS).astype(np.int8) for _ in context_mixing.ORDERS]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    symbols, offsets = context_mixing.with_ends(data, np.arange(0, len(data) + 1, 20))
+    expected = context_mixing.code_lengths(symbols, offsets, tables, np.full((3, 8), 1.4 / 3))[1]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert np.abs(context_mixing.learn_weights(docs, spark.sparkContext.broadcast(tables)) - expected).max() < 1e-5
