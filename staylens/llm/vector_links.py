@@ -162,18 +162,22 @@ def _candidates(vectors: DataFrame, width: int, kind: str) -> DataFrame:
 
     signed = keep(vectors.mapInArrow(sign, f"key {kind}, code binary, factor float, cells array<long>"), "vector-codes")
     sizes = keep(signed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"), "cells")
-    # Large cells are dealt into random blocks. What one table parts, others join.
-    met = join_totals(signed.select("key", "code", "factor", F.explode("cells").alias("cell")), sizes, "cell")
-    block = _dealt("key", F.ceil(F.col("n") / BLOCK))
-    found = keep(met.groupBy(F.xxhash64("cell", block).alias("cell")).agg(F.collect_list(F.struct("key", "code", "factor")).alias("members"))
+    met = join_totals(signed.select("key", "code", "factor", F.explode("cells").alias("cell")), keep(sizes.where(F.col("n") <= BLOCK), "small-cells"), "cell")
+    found = keep(met.groupBy("cell").agg(F.collect_list(F.struct("key", "code", "factor")).alias("members"))
                  .mapInArrow(_compare_codes, f"cell long, a {kind}, b {kind}, unsure boolean"), "code-links")
     unsure = (found.where("unsure").select("cell", F.col("a").alias("key")).join(vectors, "key")
               .groupBy("cell").agg(F.collect_list(F.struct("key", "vector")).alias("members")).select("members"))
-    return found.select("a", "b").union(unsure.mapInArrow(_compare_vectors, f"a {kind}, b {kind}, n long").select("a", "b"))
+    links = found.select("a", "b").union(unsure.mapInArrow(_compare_vectors, f"a {kind}, b {kind}, n long").select("a", "b"))
+    large = keep(sizes.where(F.col("n") > BLOCK), "large-cells")
+    if large.isEmpty():
+        return links
+    # Cells too large for one task are compared as wholly as classes of that size.
+    crowded = join_totals(signed.select("key", F.explode("cells").alias("cell")), large, "cell").join(vectors, "key")
+    return links.union(_large_classes(crowded.select(F.col("cell").alias("component"), F.col("n").alias("size"), "key", "vector"), kind).select("a", "b"))
 
 
 def _large_classes(members: DataFrame, kind: str) -> DataFrame:
-    """Links (a, b, n) of classes too large for one task; members are (component, size, key, vector).
+    """Links (a, b, n) of classes or cells too large for one task; members are (component, size, key, vector).
 
     Two vectors within half the threshold's angle of a centre are similar, so the
     links inside the core are known without looking at its pairs."""

@@ -162,3 +162,13 @@ def test_draw_without_documents_or_target(spark):
     assert importance.resample(none, none).count() == 0
     only = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert [tuple(r)[:2] + (r["rank"],) for r in importance.resample(only, none).collect()] == [(1, 3, None)]
+
+
+def test_no_pair_is_lost_in_a_crowded_cell(spark, monkeypatch):
+    """All vectors lean the same way, so they crowd into few cells, but only partners are similar."""
+    monkeypatch.setattr(vector_links, "BLOCK", 8)
+    x = units(300)
+    x = 0.8 * units(1, seed=8) + 0.6 * x
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate((x, partners(x, 0.99))))]
+    assert vector_links.link(vector_rows(spark, rows)).where("n_links > 0").count() >= 0.99 * 600
