@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from staylens.operators.ranking import global_ordinal, ordinal_within, top_k_per_group
+from staylens.session import dealt
 
 
 def _rows(n=600, seed=7):
@@ -49,3 +50,8 @@ def test_global_ordinal_is_a_dense_total_order(spark):
     got = global_ordinal(df, [F.col("score"), F.col("id")], out="n", partitions=4).collect()
     order = sorted(rows, key=lambda r: (r[2], r[0]))
     assert {r["id"]: r["n"] for r in got} == {r[0]: i for i, r in enumerate(order, start=1)}
+
+
+def test_repetitive_rows_stay_dealt_out(spark):
+    rows = dealt(spark.range(1000).selectExpr("id", "repeat('same ', 50) text"), "id")
+    assert rows.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
