@@ -55,3 +55,8 @@ def test_global_ordinal_is_a_dense_total_order(spark):
 def test_repetitive_rows_stay_dealt_out(spark):
     rows = dealt(spark.range(1000).selectExpr("id", "repeat('same ', 50) text"), "id")
     assert rows.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_dealt_parts_keep_their_size_as_a_table_grows(spark):
+    parts = [dealt(spark.range(n), "id", rows=100).rdd.getNumPartitions() for n in (500, 2000, 4000)]
+    assert parts == [8, 20, 40]
