@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions import parse as P
 from staylens.functions.numeric import md5_rank_key
 from staylens.operators.ranking import global_ordinal, top_k_per_group
-from staylens.session import stored
+from staylens.session import dealt, stored
 
 # Stop words removed from the bag-of-words vocabulary (English function words).
 BAG_STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "from", "has", "have",
@@ -193,16 +193,20 @@ def numbered_reviews(reviews: DataFrame) -> DataFrame:
     return global_ordinal(reviews, [F.col(c).asc_nulls_first() for c in order], out="doc_no")
 
 
-def review_ngrams(numbered: DataFrame, stop_words=None) -> DataFrame:
-    """(doc_no, id, term) for every uni- and bi-gram of kept word tokens."""
+#: Reviews in a part whose terms are counted together. A review has about a hundred terms.
+DEALT_REVIEWS = 20_000
+
+
+def review_ngrams(numbered: DataFrame, stop_words=None, keep=("doc_no", "id")) -> DataFrame:
+    """The columns ``keep`` and a term, for every uni- and bi-gram of kept word tokens."""
     stop_words = BAG_STOP_WORDS if stop_words is None else stop_words
     toks = _word_tokens(F.col("comments_clean"), stop_words)
-    with_toks = numbered.select("doc_no", "id", toks.alias("_t"))
+    with_toks = numbered.select(*keep, toks.alias("_t"))
     bigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_t") - 1, F.lit(1))),
                           lambda i: F.concat_ws(" ", F.try_element_at("_t", i), F.try_element_at("_t", i + 1)))
     bigrams = F.filter(bigrams, lambda b: b.contains(" "))
     grams = F.concat(F.col("_t"), F.when(F.size("_t") >= 2, bigrams).otherwise(F.array().cast("array<string>")))
-    return with_toks.select("doc_no", "id", F.explode(grams).alias("term"))
+    return with_toks.select(*keep, F.explode(grams).alias("term"))
 
 
 def review_tfidf(numbered: DataFrame, max_terms: int = 500, stop_words=None) -> DataFrame:
@@ -212,7 +216,7 @@ def review_tfidf(numbered: DataFrame, max_terms: int = 500, stop_words=None) ->
     # they are taken apart, so that each task counts its own.
     totals = review_ngrams(numbered, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("_total"))
     frequent = stored(totals.orderBy(F.col("_total").desc(), F.col("term")).limit(max_terms).select("term"))
-    grams = review_ngrams(numbered.repartition("doc_no"), stop_words).join(F.broadcast(frequent), "term")
+    grams = review_ngrams(dealt(numbered, "doc_no", rows=DEALT_REVIEWS), stop_words).join(F.broadcast(frequent), "term")
     counts = stored(grams.groupBy("doc_no", "id", "term").agg(F.count(F.lit(1)).alias("count")))
     n_docs = numbered.agg(F.count(F.lit(1)).alias("_N"))
     vocab = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

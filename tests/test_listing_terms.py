@@ -1,5 +1,7 @@
 """Terms of reviews, summed per listing, on made-up reviews."""
 
+import re
+
 from staylens.plans import text as X
 
 
@@ -11,3 +13,17 @@ def test_terms_are_never_sent_whole_to_every_executor(spark):
     found = X.listing_term_counts(counts, documents)
     assert sorted(map(tuple, found.collect())) == [(7, "bed", "B", 3), (8, "sofa", "A", 1)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_in_parts_of_as_many_reviews(spark, monkeypatch):
+    plans, store = [], X.stored
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(X, "stored", watched)
+    monkeypatch.setattr(X, "DEALT_REVIEWS", 10)
+    reviews = spark.range(200).selectExpr("id doc_no", "id", "concat('quiet room ', id % 7) comments_clean")
+    assert X.review_tfidf(reviews).select("doc_no").distinct().count() == 200
+    assert any(re.search(r"hashpartitioning\(doc_no#\w+, 20\)", plan) for plan in plans)
