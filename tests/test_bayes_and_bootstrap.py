@@ -3,12 +3,14 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.plans import experience
 from staylens.plans.experience import ReviewBayes, binary_scores
 from staylens.plans.investment import SEGMENT_KEYS, bootstrap_median, median_ranks
 
@@ -84,3 +86,17 @@ def test_bootstrap_of_segments(spark):
     resampled = np.median(np.random.default_rng(1).choice(values[2], (5000, 101)), axis=1)
     assert mixed.width == pytest.approx(np.diff(np.quantile(resampled, [0.05, 0.95]))[0], rel=0.25)
     assert (constant.n, constant.boot_mean, constant.width) == (30, 700.0, 0.0)
+
+
+def test_reviews_move_before_they_are_taken_apart(spark, monkeypatch):
+    plans, store = [], experience.stored
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(experience, "stored", watched)
+    made_reviews(spark, [(1 + i % 2, i, "quiet lovely view" if i % 2 else "noisy dirty beach") for i in range(40)])
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", "".join(plans))
+    assert any("doc_no" in keys for keys in moved)
+    assert not any("doc_no" in keys and "term" in keys for keys in moved)
