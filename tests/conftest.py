@@ -9,11 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(name: str) -> str:
-    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

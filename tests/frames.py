@@ -1,9 +1,15 @@
-"""Order-insensitive comparison of small result tables."""
+"""Folders of test tables, and order-insensitive comparison of small result tables."""
 
 from __future__ import annotations
 
 import datetime
 import math
+import os
+
+
+def data_dir(name: str) -> str:
+    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def _norm(v):

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import data_dir
+from frames import data_dir
 
 from staylens import jobs
 from staylens.plans import investment as I

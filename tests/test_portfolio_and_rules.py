@@ -4,8 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import assert_same_rows
+from frames import assert_same_rows, data_dir
 from staylens import queries as Q
 from staylens.plans import cleaning as C
 from staylens.plans import investment as I

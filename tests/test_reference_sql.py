@@ -5,8 +5,7 @@ import pytest
 
 from pyspark.errors import PySparkException
 
-from conftest import data_dir
-from frames import assert_same_rows
+from frames import assert_same_rows, data_dir
 from staylens import oracle
 from staylens import queries as Q
 from staylens.plans.cleaning import DuplicateKeyError
