@@ -206,6 +206,18 @@ def monthly_occupancy(clean_cal: DataFrame) -> DataFrame:
         F.count_if(F.col("available")).alias("available_days"),
         F.avg(F.coalesce(F.col("adjusted_price"), F.col("price"))).alias("avg_calendar_rate"),
     )
+    return _with_seasonal_range(m)
+
+
+def monthly_occupancy_from_months(months: DataFrame) -> DataFrame:
+    """``monthly_occupancy`` from nights counted per listing and month."""
+    return _with_seasonal_range(months.groupBy("city", month_key("month").alias("month")).agg(
+        F.sum("n_days").alias("calendar_days"), F.sum("n_days_unavailable").alias("booked_days"),
+        F.sum("n_days_available").alias("available_days"),
+        F.try_divide(F.sum("rate_sum"), F.sum("n_rates")).alias("avg_calendar_rate")))
+
+
+def _with_seasonal_range(m: DataFrame) -> DataFrame:
     m = m.withColumn("monthly_occupancy_rate", F.col("booked_days") / F.col("calendar_days"))
     w = Window.partitionBy("city")
     r = F.col("monthly_occupancy_rate")
