@@ -1,5 +1,6 @@
 """Scrape files of one market each, as they are downloaded: ``<table>_<market>.csv``.
 
+A large table may come in several files per market, ``<table>_<market>.<number>.csv``.
 Files are UTF-8 with or without a byte-order mark, with a header and quoted fields.
 They may differ in columns from market to market and may hold broken lines. Files with
 the same header are read together. A file whose fields hold line breaks is read by one
@@ -8,6 +9,7 @@ task, so a market's larger tables should come without them (``multi_line=False``
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,13 +58,13 @@ def read_market_files(spark: SparkSession, folder: str, table: str, cities: dict
     headers: dict[tuple[str, ...], list[str]] = {}
     dropped = {}
     for path in sorted(row.path for row in listed):
-        market = path.rsplit("/", 1)[-1][len(table) + 1:-len(".csv")]
+        market = re.sub(r"\.[0-9]+$", "", path.rsplit("/", 1)[-1][len(table) + 1:-len(".csv")])
         if market in cities:
             columns = tuple(c.lstrip("\ufeff").strip('"') for c in spark.read.options(**options).csv(path).columns)
             headers.setdefault(columns, []).append(path)
             dropped[cities[market]] = len(columns)
     shared = [c for c in next(iter(headers), ()) if all(c in columns for columns in headers)]
-    market = F.regexp_extract(F.col("_metadata.file_name"), rf"^{table}_(.*)\.csv$", 1)
+    market = F.regexp_extract(F.col("_metadata.file_name"), rf"^{table}_(.*?)(\.[0-9]+)?\.csv$", 1)
     named = F.create_map(*[F.lit(x) for pair in cities.items() for x in pair]) if cities else None
     rows = spark.createDataFrame([], ", ".join([*(f"`{c}` string" for c in shared), "city string", "skipped boolean"]))
     for columns, paths in headers.items():
