@@ -86,7 +86,8 @@ def market_files_cleaning_run(spark: SparkSession, folder: str, markets: DataFra
     counted = []
     for table, clean, multi_line in [(T.LISTINGS, C.clean_listings, True), (T.CALENDAR, C.clean_calendar, False), (T.REVIEWS, C.clean_reviews, True)]:
         found = read_market_files(spark, folder, table, cities, multi_line)
-        staged = _write(found.rows, out, f"_staging/{table}")
+        # Not partitioned by market: the writer would first sort each file as a whole, though it holds one market.
+        staged = _write(found.rows, out, f"_staging/{table}", None)
         cleaned = _write(clean(staged.where("not skipped").drop("skipped")), out, table)
         read = {r.city: r for r in staged.groupBy("city").agg(F.count_if(~F.col("skipped")).alias("kept"), F.count_if("skipped").alias("skipped")).collect()}
         kept = {r.city: r["count"] for r in cleaned.groupBy("city").count().collect()}
