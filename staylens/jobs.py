@@ -181,7 +181,7 @@ def text_mining_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     listings = _write(C.clean_listings(T.raw_listings(spark, source)), out, "_staging/listings")
     reviews = _write(C.clean_reviews(T.raw_reviews(spark, source)), out, "_staging/reviews")
     documents = _write(X.listing_review_documents(reviews, listings), out, "listing_review_documents")
-    counts = _write(X.listing_term_counts(X.review_term_counts(reviews), documents), out, "listing_term_counts")
+    counts = _write(X.listing_terms(reviews, documents), out, "listing_term_counts")
     tfidf = _write(X.listing_tfidf(counts, documents), out, "listing_tfidf")
     _write(X.peer_deviation_terms(tfidf, documents), out, "peer_deviation_terms")
     _write(X.market_top_terms(counts), out, "market_top_terms")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions import parse as P
 from staylens.functions.numeric import md5_rank_key
 from staylens.operators.ranking import global_ordinal, top_k_per_group
-from staylens.session import dealt, stored
+from staylens.session import dealt, dealt_by, stored
 
 # Stop words removed from the bag-of-words vocabulary (English function words).
 BAG_STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "from", "has", "have",
@@ -48,16 +48,22 @@ WORD_TOKEN = r"[\p{L}\p{N}]{2,}"
 
 # --------------------------------------------------------------------------- tokens and counts
 
-def review_term_counts(reviews: DataFrame) -> DataFrame:
+#: Reviews in a part whose terms are counted together. A review has about a hundred terms.
+DEALT_REVIEWS = 20_000
+
+
+def review_term_counts(reviews: DataFrame, keys=("city", "id", "listing_id")) -> DataFrame:
     """(city, id, listing_id, term, count) over clean review text.
 
     Terms are maximal runs of a-z0-9 of at least two characters. Review rows
-    that share (city, id, listing_id) are summed.
+    that share (city, id, listing_id) are summed. ``keys`` has these names, and
+    what ``dealt_by`` adds to them.
     """
     toks = F.filter(F.regexp_extract_all(F.col("comments_clean"), F.lit(ASCII_TERM), 0),
                     lambda t: F.length(t) >= 2)
-    exploded = reviews.select("city", "id", "listing_id", F.explode(toks).alias("term"))
-    return exploded.groupBy("city", "id", "listing_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    exploded = reviews.select(*keys, F.explode(toks).alias("term"))
+    counts = exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("city", "id", "listing_id", "term", "count")
 
 
 def listing_review_documents(reviews: DataFrame, known_listings: DataFrame) -> DataFrame:
@@ -89,6 +95,15 @@ def listing_term_counts(term_counts: DataFrame, documents: DataFrame) -> DataFra
     return summed.join(documents.select("listing_id", "city").hint("merge"), "listing_id").select("listing_id", "term", "city", "count")
 
 
+def listing_terms(reviews: DataFrame, documents: DataFrame) -> DataFrame:
+    """``listing_term_counts`` of reviews that are stored, so that reading them twice costs little.
+
+    The reviews of a listing meet before they are taken apart, as their terms take many times
+    the room. Only a listing with very many reviews is counted in pieces that are summed later."""
+    rows, keys = dealt_by(reviews, "listing_id", "city", "id", "listing_id", rows=DEALT_REVIEWS)
+    return listing_term_counts(review_term_counts(rows, keys), documents)
+
+
 def _sublinear_tfidf(counts: DataFrame, doc: str, n_docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """tf = 1 + ln(count), idf = ln((1 + N) / (1 + df)) + 1, L2 per document.
 
@@ -193,10 +208,6 @@ def numbered_reviews(reviews: DataFrame) -> DataFrame:
     return global_ordinal(reviews, [F.col(c).asc_nulls_first() for c in order], out="doc_no")
 
 
-#: Reviews in a part whose terms are counted together. A review has about a hundred terms.
-DEALT_REVIEWS = 20_000
-
-
 def review_ngrams(numbered: DataFrame, stop_words=None, keep=("doc_no", "id")) -> DataFrame:
     """The columns ``keep`` and a term, for every uni- and bi-gram of kept word tokens."""
     stop_words = BAG_STOP_WORDS if stop_words is None else stop_words

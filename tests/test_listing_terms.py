@@ -1,6 +1,9 @@
 """Terms of reviews, summed per listing, on made-up reviews."""
 
 import re
+from collections import Counter
+
+import pytest
 
 from staylens.plans import text as X
 
@@ -15,6 +18,21 @@ def test_terms_are_never_sent_whole_to_every_executor(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("large", [0, 300])
+def test_reviews_of_a_listing_meet_before_their_terms_are_counted(spark, monkeypatch, large):
+    # Made-up reviews: one comes twice, one has no text, and listing 9 has very many or none.
+    rows = [("A", i, i % 7, f"room {i % 3} room x") for i in range(100)] + [("A", 1, 1, "quiet"), ("B", 1, 1, None), (None, 5, None, "lost room")]
+    rows += [("B", i, 9, f"bed {i % 5} bed") for i in range(large)]
+    reviews = spark.createDataFrame(rows, "city string, id long, listing_id long, comments_clean string")
+    documents = spark.createDataFrame([(i, "C") for i in (1, 2, 9)], "listing_id long, city string")
+    monkeypatch.setattr(X, "DEALT_REVIEWS", 200)
+    found = X.listing_terms(reviews, documents)
+    want = Counter((listing, term) for _, _, listing, text in rows if listing in (1, 2, 9) for term in re.findall("[a-z0-9]{2,}", text or ""))
+    assert {(r.listing_id, r.term): r["count"] for r in found.collect()} == want and found.count() == len(want)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert bool(re.search(r"hashpartitioning\([^)]*term#", plan)) == bool(large)
+
+
 def test_terms_are_counted_in_parts_of_as_many_reviews(spark, monkeypatch):
     plans, store = [], X.stored
 
