@@ -203,9 +203,9 @@ def review_bag_of_words(reviews: DataFrame, k: int = 100, top: int = 20, stop_wo
 
 
 def numbered_reviews(reviews: DataFrame) -> DataFrame:
-    """Clean reviews with ``doc_no`` 1..N in (city, id, listing_id, text) order."""
+    """Clean reviews, without their raw text, with ``doc_no`` 1..N in (city, id, listing_id, text) order."""
     order = ["city", "id", "listing_id", "comments_clean", "date", "reviewer_id", "reviewer_name"]
-    return global_ordinal(reviews, [F.col(c).asc_nulls_first() for c in order], out="doc_no")
+    return global_ordinal(reviews.select(order), [F.col(c).asc_nulls_first() for c in order], out="doc_no")
 
 
 def review_ngrams(numbered: DataFrame, stop_words=None, keep=("doc_no", "id")) -> DataFrame:

@@ -45,3 +45,10 @@ def test_terms_are_counted_in_parts_of_as_many_reviews(spark, monkeypatch):
     reviews = spark.range(200).selectExpr("id doc_no", "id", "concat('quiet room ', id % 7) comments_clean")
     assert X.review_tfidf(reviews).select("doc_no").distinct().count() == 200
     assert any(re.search(r"hashpartitioning\(doc_no#\w+, 20\)", plan) for plan in plans)
+
+
+def test_reviews_are_numbered_without_their_raw_text(spark):
+    reviews = spark.createDataFrame([("B", 1, 1, "late", "<b>late</b>", None, 1, "Ada"), ("A", 2, 1, "soon", "soon", None, 1, None)],
+                                    "city string, id long, listing_id long, comments_clean string, comments string, date date, reviewer_id long, reviewer_name string")
+    numbered = X.numbered_reviews(reviews)
+    assert "comments" not in numbered.columns and {r.doc_no: r.comments_clean for r in numbered.collect()} == {1: "soon", 2: "late"}
