@@ -226,15 +226,23 @@ def review_tfidf(numbered: DataFrame, max_terms: int = 500, stop_words=None) ->
     # Only terms of the vocabulary are counted review by review. Reviews move once, before
     # they are taken apart, so that each task counts its own.
     totals = review_ngrams(numbered, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("_total"))
-    frequent = stored(totals.orderBy(F.col("_total").desc(), F.col("term")).limit(max_terms).select("term"))
+    best = totals.orderBy(F.col("_total").desc(), F.col("term")).limit(max_terms)
+    at = F.row_number().over(Window.orderBy(F.col("_total").desc(), F.col("term"))) - 1
+    frequent = stored(best.select("term", at.alias("at")))
     grams = review_ngrams(dealt(numbered, "doc_no", rows=DEALT_REVIEWS), stop_words).join(F.broadcast(frequent), "term")
-    counts = stored(grams.groupBy("doc_no", "id", "term").agg(F.count(F.lit(1)).alias("count")))
+    counts = grams.groupBy("doc_no", "id", "term", "at").agg(F.count(F.lit(1)).alias("count"))
+    # The terms of a review are stored in one row, so that weighting them together moves nothing.
+    reviews = stored(counts.groupBy("doc_no").agg(F.collect_list(F.struct("id", "term", "at", "count")).alias("terms")))
     n_docs = numbered.agg(F.count(F.lit(1)).alias("_N"))
-    vocab = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    kept = counts.join(F.broadcast(vocab), "term").crossJoin(F.broadcast(n_docs))
-    raw = F.col("count") * (F.log((1 + F.col("_N")) / (1 + F.col("df"))) + 1)
-    w = Window.partitionBy("doc_no")
-    out = kept.withColumn("_w", raw).withColumn("weight", F.col("_w") / F.sqrt(F.sum(F.col("_w") ** 2).over(w)))
+    vocab = reviews.select(F.explode("terms.at").alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias("df"))
+    idf = F.log((1 + F.col("_N")) / (1 + F.col("df"))) + 1
+    # One value for each term of the vocabulary, in its order.
+    idfs = vocab.crossJoin(F.broadcast(n_docs)).agg(F.sort_array(F.collect_list(F.struct("at", idf.alias("idf"))))["idf"].alias("_idf"))
+    raw = F.transform("terms", lambda t: F.struct(t["id"].alias("id"), t["term"].alias("term"), (t["count"] * F.get("_idf", t["at"])).alias("_w")))
+    kept = reviews.crossJoin(F.broadcast(idfs)).select("doc_no", raw.alias("terms"))
+    norm = F.sqrt(F.aggregate("terms", F.lit(0.0), lambda total, t: total + t["_w"] * t["_w"]))
+    # In a step of its own, as Spark works out what stands beside inline() again for every term.
+    out = kept.withColumn("_norm", norm).select("doc_no", "_norm", F.inline("terms")).withColumn("weight", F.col("_w") / F.col("_norm"))
     return out.where(F.col("weight") > 0).select("doc_no", "id", "term", "weight")
 
 

@@ -1,5 +1,6 @@
 """Terms of reviews, summed per listing, on made-up reviews."""
 
+import math
 import re
 from collections import Counter
 
@@ -52,3 +53,18 @@ def test_reviews_are_numbered_without_their_raw_text(spark):
                                     "city string, id long, listing_id long, comments_clean string, comments string, date date, reviewer_id long, reviewer_name string")
     numbered = X.numbered_reviews(reviews)
     assert "comments" not in numbered.columns and {r.doc_no: r.comments_clean for r in numbered.collect()} == {1: "soon", 2: "late"}
+
+
+def test_terms_of_a_review_are_weighted_without_moving_them(spark):
+    # Made-up reviews: some have no text or no id, and number 4 comes with two ids.
+    rows = [(1, 10, "Quiet room, quiet street"), (2, 11, None), (3, None, "quiet the room"), (4, 12, "street"), (4, 13, "street quiet"), (5, 14, "")]
+    found = X.review_tfidf(spark.createDataFrame(rows, "doc_no long, id long, comments_clean string"))
+    assert "hashpartitioning(doc_no" not in found._jdf.queryExecution().executedPlan().toString()
+    counts = Counter()
+    for doc, key, text in rows:
+        words = [w for w in re.findall(r"\w{2,}", (text or "").lower()) if w != "the"]
+        counts.update((doc, key, term) for term in words + [" ".join(pair) for pair in zip(words, words[1:])])
+    df = Counter(term for _, _, term in counts)
+    raw = {key: n * (math.log((1 + len(rows)) / (1 + df[key[2]])) + 1) for key, n in counts.items()}
+    want = {key: w / math.sqrt(sum(x * x for other, x in raw.items() if other[0] == key[0])) for key, w in raw.items()}
+    assert {(r.doc_no, r.id, r.term): r.weight for r in found.collect()} == pytest.approx(want)
